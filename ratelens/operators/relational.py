@@ -95,3 +95,15 @@ def common_values(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
     a = left.where(present(col)).select(col)
     b = right.where(present(col)).select(col)
     return a.intersect(b)
+
+
+def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.
+
+    The single row is broadcast and matched on a constant key, so the plan is a
+    broadcast hash join, never a nested-loop or Cartesian product.
+    """
+    key = "_scalar_key"
+    return df.withColumn(key, F.lit(1)).join(
+        F.broadcast(scalars.withColumn(key, F.lit(1))), key
+    ).drop(key)

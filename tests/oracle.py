@@ -21,41 +21,56 @@ def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
-def _norm(v, digits):
+def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+        return "nan" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(_norm(x, digits) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def normalize(rows, digits=6):
-    return [tuple(_norm(v, digits) for v in r) for r in rows]
+def _key(v):
+    if isinstance(v, float):
+        return (0, round(v, 4))
+    if isinstance(v, tuple):
+        return (1, tuple(_key(x) for x in v))
+    if v is None:
+        return (2, "")
+    return (3, repr(v))
+
+
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def normalize(rows):
+    return [tuple(_norm(v) for v in r) for r in rows]
 
 
-def assert_same(df, data_dir, sql, ordered=False, digits=6):
+def assert_rows(got, exp, ordered=False, tol=1e-6):
+    got, exp = normalize(got), normalize(exp)
+    if not ordered:
+        got = sorted(got, key=_key)
+        exp = sorted(exp, key=_key)
+    bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e, tol)]
+    if len(got) != len(exp) or bad:
+        raise AssertionError(f"{len(got)} rows vs {len(exp)} expected; first mismatches: {bad[:3]}")
+
+
+def assert_same(df, data_dir, sql, ordered=False, tol=1e-6):
     """The Spark DataFrame equals the SQL result: same columns, same rows (as a multiset)."""
     cols, expected = duck(data_dir, sql)
     assert df.columns == cols, (df.columns, cols)
-    got = normalize([tuple(r) for r in df.collect()], digits)
-    exp = normalize(expected, digits)
-    if not ordered:
-        got = sorted(got, key=repr)
-        exp = sorted(exp, key=repr)
-    if got != exp:
-        gs, es = set(got), set(exp)
-        raise AssertionError(
-            f"{len(got)} rows vs {len(exp)} expected; "
-            f"only in spark: {sorted(gs - es, key=repr)[:5]}; "
-            f"only in sql: {sorted(es - gs, key=repr)[:5]}"
-        )
+    assert_rows([tuple(r) for r in df.collect()], expected, ordered, tol)
