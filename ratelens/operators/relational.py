@@ -107,3 +107,23 @@ def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.withColumn(key, F.lit(1)).join(
         F.broadcast(scalars.withColumn(key, F.lit(1))), key
     ).drop(key)
+
+
+DIMENSION_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows (counted once, on the dimension only)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact table to a lookup table, broadcasting the lookup only when it is small.
+
+    The lookup's row count is checked first; beyond ``max_rows`` the join is left to
+    the planner (a shuffled sort-merge join, with AQE's skew handling).
+    """
+    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and fits_broadcast(dim, max_rows):
+        dim = F.broadcast(dim)
+    return fact.join(dim, on, how)
