@@ -411,3 +411,27 @@ def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("rating").alias("max"),
         F.median("rating").cast("double").alias("median"),
     )
+
+
+DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
+
+
+def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per title from HLL sketches over valid rows."""
+    from ratelens.operators.approx import approx_distinct
+
+    return approx_distinct(valid_ratings(spark, data_dir), ["anime_id"], "user_id", "approx_raters")
+
+
+def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of the clean ratings (rank error well under 1 %)."""
+    from ratelens.operators.approx import approx_quantiles
+
+    return approx_quantiles(load_clean_ratings(spark, data_dir), "rating", DECILES)
+
+
+def approx_user_median_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median clean rating per user, with the exact rating count."""
+    from ratelens.operators.approx import approx_group_median
+
+    return approx_group_median(load_clean_ratings(spark, data_dir), "user_id", "rating")

@@ -1,0 +1,69 @@
+"""A table stored as numbered snapshots with a commit log, for restartable merges.
+
+Each commit writes the full new table under ``<path>/data/version=<n>`` and then a
+one-row record under ``<path>/commits/version=<n>``; a snapshot counts only once its
+commit record exists, so a job stopped mid-write leaves the previous snapshot current.
+Everything is written and listed through Spark, so any shared file system works.
+Commit records carry a caller-defined ``mark`` (a batch id or a batch date) used to
+resume after the last committed unit of work.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("mark", T.StringType()),
+])
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/commits").select(
+                F.col("version").cast("bigint"), "mark")
+        except Exception as err:  # no commit folder yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def last_commit(self) -> tuple[int, str | None]:
+        """(version, mark) of the latest commit, or (0, None) for an empty table."""
+        commits = self._commits()
+        if commits is None:
+            return 0, None
+        row = commits.orderBy(F.col("version").desc()).limit(1).collect()
+        return (row[0].version, row[0].mark) if row else (0, None)
+
+    def marks(self) -> DataFrame:
+        commits = self._commits()
+        if commits is None:
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        return commits
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The snapshot of ``version`` (default: the latest committed one)."""
+        v = self.last_commit()[0] if version is None else version
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/version={v}")
+
+    def commit(self, df: DataFrame, mark: str, version: int | None = None) -> int:
+        """Write ``df`` as the next snapshot, then record the commit; returns the version.
+
+        ``version`` may be passed by a caller that already knows the last committed one.
+        """
+        v = self.last_commit()[0] + 1 if version is None else version
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).write.mode(
+            "overwrite").parquet(f"{self.path}/data/version={v}")
+        self.spark.createDataFrame([(mark,)], "mark string").coalesce(1).write.mode(
+            "overwrite").parquet(f"{self.path}/commits/version={v}")
+        return v
