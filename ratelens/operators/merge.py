@@ -8,6 +8,7 @@ applying everything at once all give the same table.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,10 +42,9 @@ def merge_rating_batches(ratings: DataFrame, target: SnapshotTable, batches_per_
 
     Each commit applies ``batches_per_commit`` consecutive batch dates as one snapshot,
     after dropping invalid ratings, and records the last applied date; a restart resumes
-    after it. Row and invalid counts per batch date are written beside each commit.
+    after it. Row and invalid counts per batch date are stored in the commit record.
     Returns the number of commits made by this call.
     """
-    spark = ratings.sparkSession
     dated = ratings.withColumn("batch_date", utc_date("loaded_at"))
     # One aggregate over the input gives every batch date with its counts; there is one
     # row per calendar day, so the list is small whatever the data volume.
@@ -64,9 +64,8 @@ def merge_rating_batches(ratings: DataFrame, target: SnapshotTable, batches_per_
         valid = batch.where(valid_rating("rating")).withColumn("rating", F.col("rating").cast("double"))
         merged = upsert_latest(target.read(version), valid, RATING_KEYS, RATING_ORDER)
         version += 1
-        spark.createDataFrame(
-            [(d, *by_date[d]) for d in chunk], "batch_date date, n_rows long, n_invalid long"
-        ).coalesce(1).write.mode("overwrite").parquet(f"{target.path}/batch_stats/version={version}")
-        target.commit(merged, chunk[-1].isoformat(), version)
+        details = json.dumps({d.isoformat(): {"n_rows": by_date[d][0], "n_invalid": by_date[d][1]}
+                              for d in chunk})
+        target.commit(merged, chunk[-1].isoformat(), version, details)
         made += 1
     return made

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("mark", T.StringType()),
+    T.StructField("details", T.StringType()),
 ])
 
 
@@ -29,7 +30,7 @@ class SnapshotTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.path}/commits").select(
-                F.col("version").cast("bigint"), "mark")
+                F.col("version").cast("bigint"), "mark", "details")
         except Exception as err:  # no commit folder yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
@@ -56,14 +57,16 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/version={v}")
 
-    def commit(self, df: DataFrame, mark: str, version: int | None = None) -> int:
+    def commit(self, df: DataFrame, mark: str, version: int | None = None,
+               details: str = "") -> int:
         """Write ``df`` as the next snapshot, then record the commit; returns the version.
 
-        ``version`` may be passed by a caller that already knows the last committed one.
+        ``version`` may be passed by a caller that already knows the last committed one;
+        ``details`` is free text stored with the commit record (e.g. per-batch counts).
         """
         v = self.last_commit()[0] + 1 if version is None else version
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).write.mode(
             "overwrite").parquet(f"{self.path}/data/version={v}")
-        self.spark.createDataFrame([(mark,)], "mark string").coalesce(1).write.mode(
+        self.spark.createDataFrame([(mark, details)], "mark string, details string").coalesce(1).write.mode(
             "overwrite").parquet(f"{self.path}/commits/version={v}")
         return v

@@ -42,5 +42,8 @@ def test_daily_commits_resume_and_replay(spark, tmp_dir):
     assert merge_rating_batches(df, target, 1) == 0        # nothing left to apply
     got = sorted(tuple(r) for r in target.read().select("user_id", "anime_id", "rating", "rated_at", "loaded_at").collect())
     assert got == expect
-    stats = spark.read.parquet(f"{tmp_dir}/t/batch_stats").groupBy().sum("n_invalid").collect()[0][0]
-    assert stats == 2
+    import json
+
+    details = [json.loads(r.details) for r in target.marks().collect()]
+    assert sum(v["n_invalid"] for d in details for v in d.values()) == 2
+    assert sorted(k for d in details for k in d) == ["2019-01-01", "2019-01-02", "2019-01-03", "2019-01-04"]
