@@ -100,13 +100,10 @@ def common_values(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
 def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.
 
-    The single row is broadcast and matched on a constant key, so the plan is a
-    broadcast hash join, never a nested-loop or Cartesian product.
+    Each column becomes a scalar subquery: Spark computes the aggregate once and uses
+    its value as a constant in ``df``'s plan, so ``df`` is neither joined nor shuffled.
     """
-    key = "_scalar_key"
-    return df.withColumn(key, F.lit(1)).join(
-        F.broadcast(scalars.withColumn(key, F.lit(1))), key
-    ).drop(key)
+    return df.select("*", *[scalars.select(c).scalar().alias(c) for c in scalars.columns])
 
 
 DIMENSION_BROADCAST_ROWS = 1_000_000
