@@ -81,8 +81,9 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 def movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rating per (user, movie): the largest time, then the highest rating."""
-    parsed = parse_rating_lines(movie_lines(spark, data_dir))[0]
-    return latest_per_key(parsed, ["user_id", "movie_id"], ["rated_at", "rating"], [])
+    parsed = parse_rating_lines(movie_lines(spark, data_dir), keep_seconds=True)[0]
+    latest = latest_per_key(parsed, ["user_id", "movie_id"], ["epoch_seconds", "rating"], ["rated_at"])
+    return latest.select("user_id", "movie_id", "rating", "rated_at")
 
 
 def movie_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -47,13 +47,19 @@ def with_parse(lines: DataFrame, value_col: str = "value") -> DataFrame:
     })
 
 
-def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed ratings, quarantined lines) from ``file_name, line_no, value`` rows."""
+def parse_rating_lines(lines: DataFrame, keep_seconds: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(parsed ratings, quarantined lines) from ``file_name, line_no, value`` rows.
+
+    ``keep_seconds`` adds the raw ``epoch_seconds`` (it orders correctly even where a
+    value is beyond the range of a timestamp).
+    """
     p = with_parse(lines)
+    extra = [F.try_element_at(_fields(F.col("value")), F.lit(4)).cast("bigint").alias("epoch_seconds")] \
+        if keep_seconds else []
     good = p.where(F.col("reason").isNull()).select(
         "file_name", "line_no",
         F.col("_user").alias("user_id"), F.col("_movie").alias("movie_id"),
-        F.col("_rating").alias("rating"), F.col("_rated_at").alias("rated_at"),
+        F.col("_rating").alias("rating"), F.col("_rated_at").alias("rated_at"), *extra,
     )
     bad = p.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
     return good, bad

@@ -94,3 +94,16 @@ def test_best_unseen_excludes_rated_titles(spark, sf_dir):
     bad = expect.join(per_user, "user_id", "left").where(F.coalesce("count", F.lit(0)) != F.col("e"))
     assert bad.count() == 0
     assert recs.where("user_id = 7").count() == 5
+
+
+def test_recommend_for_one_user_with_labels(spark, sf_dir):
+    from ratelens.operators import als as als_ops
+
+    train, _ = RC._split(spark, sf_dir)
+    model = RC.fit_anime_als(train, rank=8, max_iter=5)
+    users = spark.createDataFrame([(7,)], "user_id long")
+    labels = RC._labels(spark, sf_dir, "name", "genres")
+    one = als_ops.recommend_for_users(model, users, labels, "user_id", "anime_id", 5).collect()
+    assert [r.rank for r in sorted(one, key=lambda r: r.rank)] == [1, 2, 3, 4, 5]
+    assert {r.user_id for r in one} == {7}
+    assert one[0].__fields__ == ["user_id", "rank", "anime_id", "score", "name", "genres"]

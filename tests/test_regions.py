@@ -112,3 +112,14 @@ def test_empty_cluster_keeps_its_centroid(spark):
     got = {r.code: r.cluster for r in assignment.collect()}
     assert got == {"a": "b", "b": "b", "c": "a"}
     assert passes == 3
+
+
+def test_membership_probes(spark, sf_dir):
+    from ratelens.operators.clustering import has_feature
+
+    pres = RG.presence(spark, sf_dir)
+    some = pres.limit(1).collect()[0]
+    probes = spark.createDataFrame(
+        [(some.code, some.plant), (some.code, "no such plant"), ("??", some.plant)], "code string, plant string")
+    got = {(r.code, r.plant): r.present for r in has_feature(pres, probes, "code", "plant", RG._codes(spark, sf_dir)).collect()}
+    assert got == {(some.code, some.plant): True, (some.code, "no such plant"): False, ("??", some.plant): None}
