@@ -106,7 +106,7 @@ def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.select("*", *[scalars.select(c).scalar().alias(c) for c in scalars.columns])
 
 
-DIMENSION_BROADCAST_ROWS = 1_000_000
+DIMENSION_BROADCAST_ROWS = 200_000
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> bool:

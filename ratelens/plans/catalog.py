@@ -175,6 +175,12 @@ def anime_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_catalog(_anime(spark, data_dir))
 
 
+def write_typed_catalog(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the typed catalogue table to ``out_path`` and return it as written."""
+    anime_catalog_load(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def export_catalog_csv(anime: DataFrame, path: str) -> DataFrame:
     """Write the catalogue as quoted CSV under ``path`` and read it back typed."""
     write_csv(anime, path)

@@ -17,7 +17,7 @@ from ratelens.operators import baseline
 from ratelens.operators import neighbors as nb
 from ratelens.operators.relational import join_dimension, top_k, with_scalars
 from ratelens.plans.ratings import SPLIT_SQL, load_clean_ratings
-from ratelens.session import work_dir
+from ratelens.session import checkpoint_dir, work_dir
 from ratelens.sources.tables import read_table
 
 ANIME_ALS = {"rank": 50, "max_iter": 10, "reg_param": 0.01, "seed": 2000}
@@ -140,6 +140,20 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return train_test(load_clean_ratings(spark, data_dir))
 
 
+def _materialized_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings written once to the checkpoint folder, for jobs that read them often.
+
+    Model jobs scan the clean ratings several times (fit, seen titles, evaluation); the
+    checkpoint runs the de-duplicating shuffle once and cuts the lineage.
+    """
+    checkpoint_dir(spark)
+    return load_clean_ratings(spark, data_dir).checkpoint()
+
+
+def _materialized_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return train_test(_materialized_clean(spark, data_dir))
+
+
 def _labels(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return read_table(spark, data_dir, "anime").select(F.col("mal_id").alias("anime_id"), *cols)
 
@@ -159,14 +173,14 @@ def fit_anime_als(train: DataFrame, **overrides):
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """ALS prediction for every warm test pair (user and title both in training)."""
-    train, test = _split(spark, data_dir)
+    train, test = _materialized_split(spark, data_dir)
     model = fit_anime_als(train)
     return als_ops.predict_pairs(model, test.select("user_id", "anime_id", "rating"))
 
 
 def als_best_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five best-scored training titles per training user that the user never rated."""
-    clean = load_clean_ratings(spark, data_dir)
+    clean = _materialized_clean(spark, data_dir)
     train, _ = train_test(clean)
     model = fit_anime_als(train)
     seen = clean.select("user_id", "anime_id")
@@ -179,7 +193,7 @@ def run_als_recommendation_job(spark: SparkSession, data_dir: str, out_dir: str)
     Returns the written recommendation table: five titles per training user (seen
     titles allowed), ranked by score, with the title's name and genres.
     """
-    train, test = _split(spark, data_dir)
+    train, test = _materialized_split(spark, data_dir)
     model = fit_anime_als(train)
     model.write().overwrite().save(f"{out_dir}/model")
     baseline.rmse(als_ops.predict_pairs(model, test)).write.mode("overwrite").parquet(
@@ -210,15 +224,22 @@ def als_bias_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     return with_bias.withColumn("prediction", F.col("prediction") + F.col("residual_hat"))
 
 
+def run_als_bias_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the bias-corrected ALS metrics row (rmse, n_scored) to ``out_path``."""
+    train, test = _materialized_split(spark, data_dir)
+    baseline.rmse(als_bias_predictions(train, test)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def als_bias_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: RMSE and count of warm test pairs for bias-corrected ALS."""
-    train, test = _split(spark, data_dir)
+    train, test = _materialized_split(spark, data_dir)
     return baseline.rmse(als_bias_predictions(train, test))
 
 
 def als_grid_search(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """3-fold cross-validated RMSE of non-negative ALS over rank × maxIter × regParam."""
-    train, _ = _split(spark, data_dir)
+    train, _ = _materialized_split(spark, data_dir)
     folds = train.withColumn("fold", F.pmod(seeded_bucket(FOLD_SEED, "user_id", "anime_id"), F.lit(3)).cast("int"))
     return als_ops.grid_search(
         folds, "user_id", "anime_id", "fold", GRID["ranks"], GRID["max_iters"], GRID["reg_params"],
@@ -324,6 +345,23 @@ def _knn_recs(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     return labelled.select("user_id", F.col("rank").cast("int").alias("rank"), "anime_id", "score", "name")
 
 
+def run_knn_recommendation_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the cosine neighbour table and the user recommendations under ``out_dir``."""
+    train = _split(spark, data_dir)[0]
+    best = nb.best_neighbors(_cosine(train), N_NEIGHBORS)
+    best.select(F.col("item").alias("anime_id"), F.col("rank").cast("int").alias("rank"),
+                F.col("neighbor").alias("neighbor_id"), "similarity", "n_common").write.mode(
+        "overwrite").parquet(f"{out_dir}/neighbors")
+    edges = spark.read.parquet(f"{out_dir}/neighbors").select(
+        F.col("anime_id").alias("item"), F.col("neighbor_id").alias("neighbor"), "similarity")
+    scored = nb.edge_scores(edges, nb.item_means(train, "anime_id"), 0.5)
+    recs = nb.recommend_from_neighbors(train, scored, "user_id", "anime_id", N_RECS)
+    labelled = join_dimension(recs, _labels(spark, data_dir, "name"), "anime_id", "left")
+    labelled.select("user_id", F.col("rank").cast("int").alias("rank"), "anime_id", "score", "name").write.mode(
+        "overwrite").parquet(f"{out_dir}/recommendations")
+    return spark.read.parquet(f"{out_dir}/recommendations")
+
+
 def knn_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unseen titles per user from cosine neighbours of the titles they rated."""
     return _knn_recs(spark, data_dir, "cosine")
@@ -349,7 +387,7 @@ def knn_rating_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, scored rows and coverage of four models on the shared test split."""
-    train, test = _split(spark, data_dir)
+    train, test = _materialized_split(spark, data_dir)
     test = test.select("user_id", "anime_id", "rating")
     models = {
         "global_mean": baseline.predict_global_mean(train, test),

@@ -40,6 +40,7 @@ def test_clean_ratings_ignore_order_and_copies(spark):
 
     from ratelens.functions.ratings import clean_ratings
 
+    # Made-up rows: re-ratings, a re-delivered copy, invalid ratings and a late arrival.
     rows = [
         (1, 1, 5.0, D(2019, 1, 1), D(2019, 1, 2)),
         (1, 1, 7.0, D(2019, 1, 1), D(2019, 1, 3)),   # same rated_at, later arrival wins

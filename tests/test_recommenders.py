@@ -43,6 +43,7 @@ def test_heavy_user_blocks_give_the_same_pairs(spark):
 def test_tiny_similarities(spark):
     from ratelens.operators import neighbors as nb
 
+    # Made-up ratings: user 1 rated items 1 and 2, user 2 only item 1.
     rows = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0)]
     df = spark.createDataFrame(rows, "user_id long, anime_id long, rating double")
     cos = {(r.item, r.neighbor): r.similarity for r in nb.similarity(df, "user_id", "anime_id", "rating").collect()}
@@ -107,3 +108,12 @@ def test_recommend_for_one_user_with_labels(spark, sf_dir):
     assert [r.rank for r in sorted(one, key=lambda r: r.rank)] == [1, 2, 3, 4, 5]
     assert {r.user_id for r in one} == {7}
     assert one[0].__fields__ == ["user_id", "rank", "anime_id", "score", "name", "genres"]
+
+
+def test_knn_job_writes_neighbors_and_recommendations(spark, sf_dir, tmp_dir):
+    from tests.oracle import duck
+
+    got = RC.run_knn_recommendation_job(spark, sf_dir, tmp_dir)
+    _, rows = duck(sf_dir, RC.KNN_RECOMMENDATION_JOB_SQL)
+    assert_rows([tuple(r) for r in got.collect()], rows)
+    assert spark.read.parquet(f"{tmp_dir}/neighbors").count() > 0

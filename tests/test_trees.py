@@ -21,6 +21,7 @@ def test_tree_jobs_match_sql(spark, data_root, job, sql, ordered, folder):
 
 
 def test_names_compare_exactly(spark):
+    # Made-up park names that differ only by case, a trailing blank or an accent.
     rows = [
         (1, 1, 2015, "Parc X"), (2, 2, 2016, "Parc X "), (3, 3, 2015, "parc x"),
         (4, 4, 2016, "parc x"), (5, 5, 2015, ""), (6, 6, 2016, ""), (7, 7, 2015, None),

@@ -22,6 +22,7 @@ def test_daily_commits_resume_and_replay(spark, tmp_dir):
     from ratelens.operators.merge import merge_rating_batches
     from ratelens.sources.snapshots import SnapshotTable
 
+    # Made-up arrivals over four days with a re-rating, a late older rating, a copy and bad ratings.
     rows = [
         (1, 1, 5.0, D(2019, 1, 1), D(2019, 1, 1, 5)),
         (1, 1, 7.0, D(2019, 1, 2), D(2019, 1, 2, 5)),      # re-rating a day later
