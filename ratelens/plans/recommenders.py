@@ -339,7 +339,9 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _knn_recs(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     train = _split(spark, data_dir)[0]
-    scored = _scored(train, _best(train)).where(F.col("metric") == metric)
+    checkpoint_dir(spark)
+    # The neighbour table is small but costly: materialise it once for the size check and use.
+    scored = _scored(train, _best(train)).where(F.col("metric") == metric).checkpoint()
     recs = nb.recommend_from_neighbors(train, scored, "user_id", "anime_id", N_RECS)
     labelled = join_dimension(recs, _labels(spark, data_dir, "name"), "anime_id", "left")
     return labelled.select("user_id", F.col("rank").cast("int").alias("rank"), "anime_id", "score", "name")
@@ -354,7 +356,7 @@ def run_knn_recommendation_job(spark: SparkSession, data_dir: str, out_dir: str)
         "overwrite").parquet(f"{out_dir}/neighbors")
     edges = spark.read.parquet(f"{out_dir}/neighbors").select(
         F.col("anime_id").alias("item"), F.col("neighbor_id").alias("neighbor"), "similarity")
-    scored = nb.edge_scores(edges, nb.item_means(train, "anime_id"), 0.5)
+    scored = nb.edge_scores(edges, nb.item_means(train, "anime_id"), 0.5).checkpoint()
     recs = nb.recommend_from_neighbors(train, scored, "user_id", "anime_id", N_RECS)
     labelled = join_dimension(recs, _labels(spark, data_dir, "name"), "anime_id", "left")
     labelled.select("user_id", F.col("rank").cast("int").alias("rank"), "anime_id", "score", "name").write.mode(
@@ -373,7 +375,8 @@ def knn_user_recommendations_adjusted(spark: SparkSession, data_dir: str) -> Dat
 
 
 def _knn_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
-    best = nb.best_neighbors(_adjusted(train), N_NEIGHBORS)
+    checkpoint_dir(train.sparkSession)
+    best = nb.best_neighbors(_adjusted(train), N_NEIGHBORS).checkpoint()
     return nb.predict_from_neighbors(
         train, best, test.select("user_id", "anime_id", "rating"), "user_id", "anime_id"
     )
