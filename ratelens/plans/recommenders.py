@@ -237,7 +237,7 @@ def als_bias_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame
     return baseline.rmse(als_bias_predictions(train, test))
 
 
-def als_grid_search(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def als_grid_search(spark: SparkSession, data_dir: str, parallelism: int = 9) -> DataFrame:
     """3-fold cross-validated RMSE of non-negative ALS over rank × maxIter × regParam."""
     train, _ = _materialized_split(spark, data_dir)
     folds = train.withColumn("fold", F.pmod(seeded_bucket(FOLD_SEED, "user_id", "anime_id"), F.lit(3)).cast("int"))

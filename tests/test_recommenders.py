@@ -117,3 +117,19 @@ def test_knn_job_writes_neighbors_and_recommendations(spark, sf_dir, tmp_dir):
     _, rows = duck(sf_dir, RC.KNN_RECOMMENDATION_JOB_SQL)
     assert_rows([tuple(r) for r in got.collect()], rows)
     assert spark.read.parquet(f"{tmp_dir}/neighbors").count() > 0
+
+
+def test_grid_search_scores_every_setting(spark, small_dir):
+    import math
+
+    from ratelens.functions.hashing import seeded_bucket
+    from ratelens.operators import als as als_ops
+
+    train, _ = RC._split(spark, small_dir)
+    folds = train.withColumn("fold", F.pmod(seeded_bucket(31, "user_id", "anime_id"), F.lit(3)).cast("int"))
+    grid = als_ops.grid_search(folds, "user_id", "anime_id", "fold", [2, 4], [2, 3], [0.1], parallelism=2).collect()
+    assert len(grid) == 4
+    assert sum(r.is_best for r in grid) == 1
+    best = [r for r in grid if r.is_best][0]
+    assert best.mean_rmse == min(r.mean_rmse for r in grid)
+    assert all(math.isfinite(r.mean_rmse) and r.mean_rmse > 0 for r in grid)
