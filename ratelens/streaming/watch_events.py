@@ -8,6 +8,8 @@ watermark passes them.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,7 @@ CURRENT_SCHEMA = T.StructType([
     T.StructField("watched_episodes", T.IntegerType()), T.StructField("watching_status", T.IntegerType()),
 ])
 ON_TIME_MICROS = 48 * 3600 * 1_000_000
+_EPOCH_DAY = _dt.date(1970, 1, 1)
 
 
 # ------------------------------------------------------------------ de-duplication
@@ -124,6 +127,7 @@ def final_daily_counts(spark: SparkSession, emitted_path: str, all_events: DataF
     rest = all_events
     if last is not None:
         # Only events after the last closed day can belong to an open day (pushed to the scan).
-        rest = all_events.where(F.col("event_time") >= F.lit(str(last)).cast("date").cast("timestamp"))
+        start = F.timestamp_seconds(F.lit((last - _EPOCH_DAY).days * 86_400))  # UTC midnight
+        rest = all_events.where(F.col("event_time") >= start)
     open_days = daily_counts(rest).join(emitted.select("day").distinct(), "day", "left_anti")
     return emitted.unionByName(open_days)
