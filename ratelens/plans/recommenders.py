@@ -286,10 +286,15 @@ def item_adjusted_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _best(train: DataFrame) -> DataFrame:
-    """Top neighbours for both metrics: metric, item, rank, neighbor, similarity, n_common."""
-    cos = nb.best_neighbors(_cosine(train), N_NEIGHBORS).withColumn("metric", F.lit("cosine"))
-    adj = nb.best_neighbors(_adjusted(train), N_NEIGHBORS).withColumn("metric", F.lit("adjusted"))
-    return cos.unionByName(adj).withColumn("rank", F.col("rank").cast("int"))
+    """Top neighbours for both metrics: metric, item, rank, neighbor, similarity, n_common.
+
+    Both metrics come from one pass over the co-rater pairs.
+    """
+    centred = nb.center_by_user(train.select("user_id", "anime_id", "rating"), "user_id")
+    sims = nb.similarities(centred, "user_id", "anime_id",
+                           {"cosine": ("rating", 0.0), "adjusted": ("deviation", DAMPING)})
+    best = nb.best_neighbors(sims, N_NEIGHBORS, by=("metric", "item"))
+    return best.withColumn("rank", F.col("rank").cast("int"))
 
 
 def item_best_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,16 @@ def test_grid_search_scores_every_setting(spark, small_dir):
     best = [r for r in grid if r.is_best][0]
     assert best.mean_rmse == min(r.mean_rmse for r in grid)
     assert all(math.isfinite(r.mean_rmse) and r.mean_rmse > 0 for r in grid)
+
+
+def test_one_pass_metrics_equal_separate_passes(spark, sf_dir):
+    from ratelens.operators import neighbors as nb
+
+    train, _ = RC._split(spark, sf_dir)
+    centred = nb.center_by_user(train.select("user_id", "anime_id", "rating"), "user_id")
+    both = nb.similarities(centred, "user_id", "anime_id", {"cosine": ("rating", 0.0), "adjusted": ("deviation", 0.5)})
+    cos = nb.similarity(centred, "user_id", "anime_id", "rating")
+    adj = nb.similarity(centred, "user_id", "anime_id", "deviation", damping=0.5)
+    for metric, single in [("cosine", cos), ("adjusted", adj)]:
+        a = both.where(F.col("metric") == metric).select("item", "neighbor", "similarity", "n_common")
+        assert_rows([tuple(r) for r in a.collect()], [tuple(r) for r in single.collect()])
