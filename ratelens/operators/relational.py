@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelens.session import checkpoint_dir
+from ratelens.session import materialize
 
 ColumnLike = str | Column
 
@@ -60,14 +60,12 @@ def sequential_ids(df: DataFrame, order: Sequence[Column], id_col: str = "id",
     """Consecutive ids ``base, base+1, ...`` following a total ``order``, with no gaps.
 
     The rows are range-sorted across partitions and numbered within each partition;
-    the sorted, numbered rows are checkpointed once so that the per-partition counts
+    the sorted, numbered rows are written once so that the per-partition counts
     and the numbering see the same partitioning. Offsets come from a table with one
     row per partition, so no step gathers data into a single task.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
     numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    numbered = numbered.checkpoint(eager=True)
+    numbered = materialize(numbered, "sequential-ids")
     pid = F.shiftrightunsigned(F.col("_mid"), 33)
     pos = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     counts = numbered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))

@@ -17,7 +17,7 @@ from ratelens.operators import baseline
 from ratelens.operators import neighbors as nb
 from ratelens.operators.relational import join_dimension, top_k, with_scalars
 from ratelens.plans.ratings import SPLIT_SQL, load_clean_ratings
-from ratelens.session import checkpoint_dir, work_dir
+from ratelens.session import materialize, work_dir
 from ratelens.sources.tables import read_table
 
 ANIME_ALS = {"rank": 50, "max_iter": 10, "reg_param": 0.01, "seed": 2000}
@@ -141,13 +141,12 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _materialized_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean ratings written once to the checkpoint folder, for jobs that read them often.
+    """Clean ratings written once to the shared checkpoint folder, for jobs that reread them.
 
     Model jobs scan the clean ratings several times (fit, seen titles, evaluation); the
-    checkpoint runs the de-duplicating shuffle once and cuts the lineage.
+    written table runs the de-duplicating shuffle once and cuts the lineage.
     """
-    checkpoint_dir(spark)
-    return load_clean_ratings(spark, data_dir).checkpoint()
+    return materialize(load_clean_ratings(spark, data_dir), "clean-ratings")
 
 
 def _materialized_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -344,9 +343,8 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _knn_recs(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     train = _split(spark, data_dir)[0]
-    checkpoint_dir(spark)
     # The neighbour table is small but costly: materialise it once for the size check and use.
-    scored = _scored(train, _best(train)).where(F.col("metric") == metric).checkpoint()
+    scored = materialize(_scored(train, _best(train)).where(F.col("metric") == metric), "neighbor-edges")
     recs = nb.recommend_from_neighbors(train, scored, "user_id", "anime_id", N_RECS)
     labelled = join_dimension(recs, _labels(spark, data_dir, "name"), "anime_id", "left")
     return labelled.select("user_id", F.col("rank").cast("int").alias("rank"), "anime_id", "score", "name")
@@ -361,7 +359,7 @@ def run_knn_recommendation_job(spark: SparkSession, data_dir: str, out_dir: str)
         "overwrite").parquet(f"{out_dir}/neighbors")
     edges = spark.read.parquet(f"{out_dir}/neighbors").select(
         F.col("anime_id").alias("item"), F.col("neighbor_id").alias("neighbor"), "similarity")
-    scored = nb.edge_scores(edges, nb.item_means(train, "anime_id"), 0.5).checkpoint()
+    scored = materialize(nb.edge_scores(edges, nb.item_means(train, "anime_id"), 0.5), "neighbor-edges")
     recs = nb.recommend_from_neighbors(train, scored, "user_id", "anime_id", N_RECS)
     labelled = join_dimension(recs, _labels(spark, data_dir, "name"), "anime_id", "left")
     labelled.select("user_id", F.col("rank").cast("int").alias("rank"), "anime_id", "score", "name").write.mode(
@@ -380,8 +378,7 @@ def knn_user_recommendations_adjusted(spark: SparkSession, data_dir: str) -> Dat
 
 
 def _knn_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
-    checkpoint_dir(train.sparkSession)
-    best = nb.best_neighbors(_adjusted(train), N_NEIGHBORS).checkpoint()
+    best = materialize(nb.best_neighbors(_adjusted(train), N_NEIGHBORS), "neighbor-edges")
     return nb.predict_from_neighbors(
         train, best, test.select("user_id", "anime_id", "rating"), "user_id", "anime_id"
     )
