@@ -107,3 +107,32 @@ def test_line_ingest_applies_each_file_once(spark, data_root, tmp_dir):
     assert_rows([tuple(r) for r in got.collect()], rows)
     bad = read_batches(spark, os.path.join(out, "quarantine"), "file_name string, line_no long, value string, reason string")
     assert got.count() + bad.count() == lines.count()
+
+
+def test_late_split_keeps_every_row(spark, small_dir, tmp_dir):
+    landing, rest = _stage(spark, small_dir, tmp_dir, "anime_ratings", 3, ["loaded_at", "user_id", "anime_id"], 3)
+    out = os.path.join(tmp_dir, "out")
+    quarantine, main = rs.run_late_quarantine(table_stream(spark, landing, "anime_ratings", max_files_per_trigger=1), out)
+    schema = "user_id long, anime_id long, rating double, rated_at timestamp, loaded_at timestamp"
+    late = read_batches(spark, quarantine, schema + ", lag_hours double")
+    ok = read_batches(spark, main, schema)
+    total = spark.read.parquet(f"{small_dir}/anime_ratings.parquet").count()
+    assert late.count() + ok.count() == total
+    assert late.where("lag_hours <= 168").count() == 0
+    assert ok.where("(unix_micros(loaded_at) - unix_micros(rated_at)) > 604800000000").count() == 0
+
+
+def test_dedup_emits_no_copy_twice_across_restart(spark, small_dir, tmp_dir):
+    landing, rest = _stage(spark, small_dir, tmp_dir, "watch_events", 4, ["ingest_time", "user_id", "anime_id"], 2)
+    out = os.path.join(tmp_dir, "out")
+    we.run_event_dedup(table_stream(spark, landing, "watch_events", max_files_per_trigger=1), out)
+    # The second arrival file is delivered again under another name after the restart.
+    again = os.path.join(tmp_dir, "again")
+    spark.read.parquet(os.path.join(landing, "watch_events-002.parquet")).coalesce(1).write.parquet(again)
+    os.rename(glob.glob(os.path.join(again, "part-*.parquet"))[0], os.path.join(landing, "watch_events-900.parquet"))
+    rest()
+    path = we.run_event_dedup(table_stream(spark, landing, "watch_events", max_files_per_trigger=1), out)
+    got = spark.read.schema(SCHEMAS["watch_events"]).parquet(path)
+    _, rows = duck(small_dir, S.WATCH_EVENT_DEDUP_SQL)
+    assert got.count() == len(rows)
+    assert_rows([tuple(r) for r in got.collect()], rows)
