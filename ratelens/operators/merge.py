@@ -18,12 +18,40 @@ from ratelens.functions.ratings import latest_per_key, valid_rating
 from ratelens.sources.snapshots import SnapshotTable
 
 
+BATCH_BROADCAST_ROWS = 200_000
+SMALL_BATCH_SHARE = 20  # broadcast-merge only batches under 1/20 of the stored rows
+
+
 def upsert_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str],
-                  order: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
-    """``current`` with ``updates`` merged in, keeping the greatest row per key."""
-    cols = list(keys) + list(order) + list(values)
-    both = current.select(*cols).unionByName(updates.select(*cols))
-    return latest_per_key(both, list(keys), list(order), list(values))
+                  order: Sequence[str], values: Sequence[str] = (),
+                  batch_rows: int | None = None, stored_rows: int | None = None,
+                  max_broadcast_rows: int = BATCH_BROADCAST_ROWS) -> DataFrame:
+    """``current`` (one row per key) with ``updates`` merged in, keeping the greatest row.
+
+    A batch that is small (at most ``max_broadcast_rows`` rows and under 1/20 of the
+    stored rows, when the caller knows both sizes) is merged by a broadcast left join
+    that picks the greater row for touched keys plus an append of the new keys: the
+    stored table is scanned and rewritten but never shuffled. Other batches are merged
+    by one aggregate over both. Without sizes, only the default aggregate is used.
+    """
+    keys, order, values = list(keys), list(order), list(values)
+    cols = keys + order + values
+    best = latest_per_key(updates.select(*cols), keys, order, values)
+    small = (batch_rows is not None and stored_rows is not None
+             and batch_rows <= max_broadcast_rows and batch_rows * SMALL_BATCH_SHARE <= stored_rows)
+    if not small:
+        both = current.select(*cols).unionByName(best.select(*cols))
+        return latest_per_key(both, keys, order, values)
+    packed = F.struct(*[F.col(c) for c in order + values])
+    new = F.broadcast(best.select(*keys, packed.alias("_n")))
+    cur = current.select(*keys, packed.alias("_c"))
+    j = cur.join(new, keys, "left")
+    winner = F.when(F.col("_n").isNotNull() & (F.col("_n") > F.col("_c")), F.col("_n")).otherwise(F.col("_c"))
+    kept = j.select(*keys, winner.alias("_w"))
+    touched = F.broadcast(j.where(F.col("_n").isNotNull()).select(*keys))
+    added = best.select(*keys, packed.alias("_w")).join(touched, keys, "left_anti")
+    out = kept.unionByName(added)
+    return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + values])
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -62,7 +90,11 @@ def merge_rating_batches(ratings: DataFrame, target: SnapshotTable, batches_per_
         chunk = pending[start:start + batches_per_commit]
         batch = dated.where(F.col("batch_date").between(F.lit(chunk[0]), F.lit(chunk[-1])))
         valid = batch.where(valid_rating("rating")).withColumn("rating", F.col("rating").cast("double"))
-        merged = upsert_latest(target.read(version), valid, RATING_KEYS, RATING_ORDER)
+        stored = target.read(version)
+        # Parquet row counts come from file footers; batch sizes from the counts above.
+        merged = upsert_latest(stored, valid, RATING_KEYS, RATING_ORDER,
+                               batch_rows=sum(by_date[d][0] for d in chunk),
+                               stored_rows=stored.count() if version else 0)
         version += 1
         details = json.dumps({d.isoformat(): {"n_rows": by_date[d][0], "n_invalid": by_date[d][1]}
                               for d in chunk})

@@ -48,3 +48,22 @@ def test_daily_commits_resume_and_replay(spark, tmp_dir):
     details = [json.loads(r.details) for r in target.marks().collect()]
     assert sum(v["n_invalid"] for d in details for v in d.values()) == 2
     assert sorted(k for d in details for k in d) == ["2019-01-01", "2019-01-02", "2019-01-03", "2019-01-04"]
+
+
+def test_small_batch_merge_equals_aggregate_merge(spark):
+    from ratelens.operators.merge import RATING_KEYS, RATING_ORDER, upsert_latest
+
+    # Made-up stored rows and a small batch with a newer, an older and a brand-new key.
+    stored = spark.createDataFrame(
+        [(u, 1, D(2019, 1, 1), D(2019, 1, 2), float(u % 10 + 1)) for u in range(200)],
+        "user_id long, anime_id long, rated_at timestamp, loaded_at timestamp, rating double")
+    batch = spark.createDataFrame(
+        [(1, 1, D(2020, 1, 1), D(2020, 1, 2), 9.0), (2, 1, D(2018, 1, 1), D(2020, 1, 2), 1.0),
+         (999, 5, D(2020, 1, 1), D(2020, 1, 1), 4.0), (999, 5, D(2020, 1, 1), D(2020, 1, 1), 6.0)],
+        "user_id long, anime_id long, rated_at timestamp, loaded_at timestamp, rating double")
+    small = upsert_latest(stored, batch, RATING_KEYS, RATING_ORDER, batch_rows=4, stored_rows=200)
+    plain = upsert_latest(stored, batch, RATING_KEYS, RATING_ORDER)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert sorted(small.collect()) == sorted(plain.collect())
+    got = {(r.user_id, r.anime_id): r.rating for r in small.collect()}
+    assert got[(1, 1)] == 9.0 and got[(2, 1)] == 3.0 and got[(999, 5)] == 6.0 and len(got) == 201
