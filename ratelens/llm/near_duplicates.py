@@ -2,18 +2,21 @@
 
 Signatures need two permutations of the 32-bit numbers: one scatters the shingles, the other, shifted
 circularly by k, gives coordinate k. Bands of coordinates put documents into buckets. Equal word
-sequences are one document from the start. The rest of a bucket is not compared pair by pair: first each
-document meets the smallest one of its buckets; only buckets that still hold several components
-afterwards are searched for pairs between those components.
+sequences are one document from the start. In a bucket, each document first meets the smallest one only.
+Buckets that still hold several components afterwards are cut into blocks of bounded size; whole
+signatures are compared block against block, and only pairs between components whose signatures come
+close are confirmed.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,9 @@ SHINGLE_WORDS = 5
 #: A pair with Jaccard similarity 0.75 shares no band with a probability of 8 in a million.
 BANDS, ROWS = 60, 6
 PERCENT = 75
+#: Equal coordinates from which a pair is worth confirming. At similarity 0.75 fewer are as rare as no shared band.
+CLOSE = int(0.65 * BANDS * ROWS)
+BLOCK_DOCS = 500
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,18 +77,21 @@ def band_names(signature: np.ndarray) -> np.ndarray:
     return names.view(np.int64)
 
 
-@on_columns("struct<n:bigint,sequence:binary,bands:array<bigint>>")
+@on_columns("struct<n:bigint,sequence:binary,bands:array<bigint>,signature:binary>")
 def minhash(text: pa.Array) -> pa.Array:
-    """Number of shingles, digest of the word sequence, and band names of each text."""
+    """Number of shingles, digest of the word sequence, band names, and the low byte of each coordinate."""
     texts = utf8(text)
     sets = [shingles(t) for t in texts]
     full = [i for i, s in enumerate(sets) if len(s)]
-    bands, group, held = [np.empty(0, np.int64)], [], 0
+    bands, low, group, held = [np.empty(0, np.int64)], [None] * len(sets), [], 0
     for i in full:
-        group.append(sets[i])
+        group.append(i)
         held += len(sets[i])
         if held > 30_000 or i == full[-1]:
-            bands.append(band_names(signatures(group)).ravel())
+            signed = signatures([sets[g] for g in group])
+            bands.append(band_names(signed).ravel())
+            for g, row in zip(group, signed.astype(np.uint8)):
+                low[g] = row.tobytes()
             group, held = [], 0
     has = np.array([len(s) > 0 for s in sets], bool)
     ends = np.cumsum(np.append(0, has * BANDS)).astype(np.int32)
@@ -90,7 +99,8 @@ def minhash(text: pa.Array) -> pa.Array:
         pa.array([len(s) for s in sets], pa.int64()),
         pa.array([hashlib.blake2b(b" ".join(t.lower().split()), digest_size=16).digest() for t in texts], pa.binary()),
         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(bands))),
-    ], ["n", "sequence", "bands"])
+        pa.array(low, pa.binary()),
+    ], ["n", "sequence", "bands", "signature"])
 
 
 @on_columns("boolean")
@@ -114,6 +124,35 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(joined.select("a", "b", similar("text_a", "text_b").alias("same")), "near-links").where("same").select("a", "b")
 
 
+def _members(members: pa.ListScalar) -> tuple[np.ndarray, ...]:
+    """Ids, set sizes, components, band names and signatures in one block."""
+    rows = members.values
+    number = lambda name: pc.struct_field(rows, name).to_numpy(zero_copy_only=False)
+    bands = pc.struct_field(rows, "bands").flatten().to_numpy(zero_copy_only=False).reshape(len(rows), BANDS)
+    signature = np.frombuffer(b"".join(pc.struct_field(rows, "signature").to_pylist()), np.uint8).reshape(len(rows), -1)
+    return number("id"), number("n"), number("component"), bands, signature
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of two blocks of one bucket that may be similar and are not connected yet.
+
+    A pair is reported only in the first bucket that it shares.
+    """
+    for batch in batches:
+        for band, left, right, same in zip(*(batch.column(i) for i in range(4))):
+            ids, n, component, bands, signature = _members(right)
+            found = []
+            for i, own, group, names, signed in zip(*_members(left)):
+                at = np.flatnonzero((component != group) & (100 * np.minimum(n, own) >= PERCENT * np.maximum(n, own)))
+                if same.as_py():
+                    at = at[ids[at] > i]
+                at = at[np.count_nonzero(signature[at] == signed, axis=1) >= CLOSE]
+                at = at[names[np.argmax(bands[at] == names, axis=1)] == band.as_py()]
+                found.append(np.stack([np.minimum(ids[at], i), np.maximum(ids[at], i)]))
+            a, b = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
 def _may_match(n: str, m: str):
     return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
 
@@ -146,12 +185,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = buckets.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
         "band", "id", "n", F.coalesce("component", "id").alias("component"))
     named = materialize(named, "named-buckets")
-    mixed = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_ = materialize(named.join(mixed.select("band"), "band", "left_semi"), "open-buckets")
-    other = open_.select("band", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "component")])
-    pairs = open_.join(other, "band").where((F.col("component") < F.col("component_b")) & _may_match("n", "n_b"))
-    pairs = pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
-    links = links.union(_confirmed(pairs.join(stars, ["a", "b"], "left_anti"), texts)).union(copied)
+    mixed = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("times"))
+    mixed = materialize(mixed.where("low != high").select("band", F.ceil(F.col("times") / BLOCK_DOCS).alias("blocks")), "mixed-bands")
+    rows = named.join(mixed, "band").join(single.select("id", "bands", "signature"), "id")
+    blocks = materialize(rows.groupBy("band", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
+        F.collect_list(F.struct("id", "n", "component", "bands", "signature")).alias("members")), "bucket-blocks")
+    other = blocks.select("band", F.col("block").alias("block_b"), F.col("members").alias("members_b"))
+    met = blocks.join(other, "band").where("block <= block_b").select("band", "members", "members_b", (F.col("block") == F.col("block_b")).alias("same"))
+    pairs = materialize(met.mapInArrow(_close_pairs, "a bigint, b bigint").distinct(), "close-pairs")
+    links = links.union(_confirmed(pairs, texts)).union(copied)
 
     components = materialize(connected_components(links), "near-components")
     found = signed.select("id", "n").join(components.withColumnRenamed("node", "id"), "id", "left")

@@ -21,7 +21,8 @@ from ratelens.llm.texts import on_columns, utf8
 from ratelens.session import materialize
 
 WINDOW = 13
-ROUNDS = 5
+#: More rounds give longer symbols, which fewer documents share by chance, but more of them.
+ROUNDS = 4
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LEFT = np.uint64(1 << 40)
 
@@ -186,8 +187,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = texts.where(F.col("id").isNotNull())
     found = materialize(named.select("id", symbols("text").alias("symbols")), "symbols")
     each = found.select("id", F.explode("symbols").alias("symbol"))
-    shared = each.join(_in_several(each, "symbol").select("symbol"), "symbol").groupBy("id").agg(F.collect_list("symbol").alias("shared"))
+    shared = each.join(_in_several(each, "symbol").select("symbol").hint("shuffle_hash"), "symbol").groupBy("id").agg(F.collect_list("symbol").alias("shared"))
     compared = materialize(named.join(shared, "id").select("id", windows("text", "shared").alias("windows")), "windows")
     each = compared.select("id", F.explode("windows").alias("window"))
-    repeated = each.join(_in_several(each, "window"), "window").where("id > first").groupBy("id").agg(F.collect_set("window").alias("repeated"))
+    repeated = each.join(_in_several(each, "window").hint("shuffle_hash"), "window").where("id > first").groupBy("id").agg(F.collect_list("window").alias("repeated"))
     return texts.join(repeated, "id", "left").select("id", without("text", "repeated").alias("left")).select("id", "left.*")
