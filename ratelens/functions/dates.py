@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 # English three-letter month abbreviations, January first.
 MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
 
-_MON_D_Y = r"^([A-Z][a-z]{2}) ([0-9]{1,2}), ([0-9]{4})$"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_DMY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-_MON_Y = r"^([A-Z][a-z]{2}) ([0-9]{4})$"
-_Y = r"^([0-9]{4})$"
+_MON_D_Y = r"^([A-Z][a-z]{2}) ([0-9]{1,2}), ([0-9]{4})\z"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_DMY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+_MON_Y = r"^([A-Z][a-z]{2}) ([0-9]{4})\z"
+_Y = r"^([0-9]{4})\z"
 
 
 def _month_number(abbrev: Column) -> Column:

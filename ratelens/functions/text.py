@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
-DIGITS_PATTERN = r"^[0-9]+$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _c(col: str | Column) -> Column:

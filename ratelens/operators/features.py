@@ -36,6 +36,10 @@ def fill_with_mean(df: DataFrame, col: str, filled_col: str, flag_col: str) -> D
     )
 
 
+#: Spark's PCA refuses wider vectors, as their covariance matrix would not fit in an array.
+MAX_PCA_COLUMNS = 65_535
+
+
 def indicator_pca(df: DataFrame, id_col: str, tokens_col: str, k: int,
                   components_col: str = "components",
                   explained_col: str = "explained") -> DataFrame:
@@ -47,7 +51,9 @@ def indicator_pca(df: DataFrame, id_col: str, tokens_col: str, k: int,
     driver, to fix each component's sign: its largest-magnitude loading is positive.
     """
     cv = CountVectorizer(inputCol=tokens_col, outputCol="_ind", binary=True, minDF=1.0,
-                         vocabSize=1 << 18).fit(df)
+                         vocabSize=MAX_PCA_COLUMNS + 1).fit(df)
+    if len(cv.vocabulary) > MAX_PCA_COLUMNS:
+        raise ValueError(f"PCA takes at most {MAX_PCA_COLUMNS} distinct tokens")
     vec = cv.transform(df)
     centred = StandardScaler(inputCol="_ind", outputCol="_centred", withMean=True,
                              withStd=False).fit(vec).transform(vec)

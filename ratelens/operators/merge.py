@@ -8,14 +8,13 @@ applying everything at once all give the same table.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.functions.ratings import latest_per_key, valid_rating
-from ratelens.sources.snapshots import SnapshotTable
+from ratelens.sources.deltas import DeltaTable
 
 
 BATCH_BROADCAST_ROWS = 200_000
@@ -64,40 +63,36 @@ RATING_KEYS = ["user_id", "anime_id"]
 RATING_ORDER = ["rated_at", "loaded_at", "rating"]
 
 
-def merge_rating_batches(ratings: DataFrame, target: SnapshotTable, batches_per_commit: int = 1,
-                         stop_after_commits: int | None = None) -> int:
-    """Apply arrival batches (UTC date of ``loaded_at``) to ``target`` in date order.
+def merge_rating_batches(ratings: DataFrame, target: DeltaTable, stop_after_commits: int | None = None,
+                         compact_after: int = 180) -> int:
+    """Apply arrival batches (UTC date of ``loaded_at``) to ``target`` in date order, one commit each.
 
-    Each commit applies ``batches_per_commit`` consecutive batch dates as one snapshot,
-    after dropping invalid ratings, and records the last applied date; a restart resumes
-    after it. Row and invalid counts per batch date are stored in the commit record.
+    A restart resumes after the last committed date. The valid rows of all pending dates are staged by
+    one pass over the input from the first such date on; each date then becomes visible by its own
+    commit, which records its row count and how many rows were invalid. Rows without an arrival time
+    belong to no batch. Once ``compact_after`` deltas have gathered, they are merged into the base.
     Returns the number of commits made by this call.
     """
-    dated = ratings.withColumn("batch_date", utc_date("loaded_at"))
-    # One aggregate over the input gives every batch date with its counts; there is one
-    # row per calendar day, so the list is small whatever the data volume.
-    stats = dated.groupBy("batch_date").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(~valid_rating("rating"), F.lit(1))).alias("n_invalid"),
-    ).collect()
-    by_date = {r.batch_date: (r.n_rows, r.n_invalid) for r in stats}
-    version, last = target.last_commit()
-    pending = sorted(d for d in by_date if last is None or d.isoformat() > last)
-    made = 0
-    for start in range(0, len(pending), batches_per_commit):
-        if stop_after_commits is not None and made >= stop_after_commits:
-            break
-        chunk = pending[start:start + batches_per_commit]
-        batch = dated.where(F.col("batch_date").between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        valid = batch.where(valid_rating("rating")).withColumn("rating", F.col("rating").cast("double"))
-        stored = target.read(version)
-        # Parquet row counts come from file footers; batch sizes from the counts above.
-        merged = upsert_latest(stored, valid, RATING_KEYS, RATING_ORDER,
-                               batch_rows=sum(by_date[d][0] for d in chunk),
-                               stored_rows=stored.count() if version else 0)
-        version += 1
-        details = json.dumps({d.isoformat(): {"n_rows": by_date[d][0], "n_invalid": by_date[d][1]}
-                              for d in chunk})
-        target.commit(merged, chunk[-1].isoformat(), version, details)
-        made += 1
-    return made
+    last = max(target.marks(), default=None)
+    rows = ratings.where(F.col("loaded_at").isNotNull())
+    if last is not None:
+        # On the stored column itself, so that the scan skips what was applied before.
+        rows = rows.where(F.col("loaded_at") >= F.timestamp_seconds(F.unix_date(F.lit(last).cast("date")).cast("bigint") * 86_400 + 86_400))
+    dated = rows.withColumn("mark", utc_date("loaded_at").cast("string"))
+    # One row per calendar day, whatever the data volume.
+    counts = dated.groupBy("mark").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(~valid_rating("rating"), F.lit(1))).alias("n_invalid")).collect()
+    pending = sorted(counts, key=lambda r: r.mark)[:stop_after_commits]
+    if not pending:
+        return 0
+    target.stage(dated.where((F.col("mark") <= pending[-1].mark) & valid_rating("rating")))
+    for batch in pending:
+        target.publish(batch.mark, {"n_rows": batch.n_rows, "n_invalid": batch.n_invalid})
+    if target.pending_deltas() >= compact_after:
+        target.compact(current_ratings(target))
+    return len(pending)
+
+
+def current_ratings(target: DeltaTable) -> DataFrame:
+    """The greatest stored row per (user, title)."""
+    return latest_per_key(target.read(), RATING_KEYS, RATING_ORDER, [])

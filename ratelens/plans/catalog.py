@@ -171,13 +171,13 @@ def typed_catalog(anime: DataFrame) -> DataFrame:
 
 
 def anime_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed catalogue, the lookup table for title labels."""
-    return typed_catalog(_anime(spark, data_dir))
+    """Write the typed catalogue, the lookup table for title labels."""
+    return write_typed_catalog(spark, data_dir, f"{work_dir(spark, 'anime_catalog_load')}/catalog")
 
 
 def write_typed_catalog(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Write the typed catalogue table to ``out_path`` and return it as written."""
-    anime_catalog_load(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    typed_catalog(_anime(spark, data_dir)).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

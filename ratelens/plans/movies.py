@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.ratings import latest_per_key, train_test
 from ratelens.operators import als as als_ops
 from ratelens.operators import baseline
+from ratelens.session import work_dir
 from ratelens.sources.rating_lines import parse_rating_lines
 from ratelens.sources.tables import read_table
 
@@ -67,8 +68,10 @@ def movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid rating line as a typed row; invalid lines go to the quarantine frame."""
-    return parse_rating_lines(movie_lines(spark, data_dir))[0]
+    """Write every valid rating line as a typed row, and invalid lines with a reason to a quarantine."""
+    out = work_dir(spark, "movie_ratings_ingest")
+    ingest_rating_lines(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/ratings")
 
 
 def ingest_rating_lines(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from ratelens.functions.ratings import (
 )
 from ratelens.operators import profile
 from ratelens.operators.relational import global_rank, top_k, top_k_per_group, with_scalars
+from ratelens.session import work_dir
 from ratelens.sources.tables import read_table
 
 # Shared SQL fragments: valid rows, clean (current) ratings and the seeded split.
@@ -200,8 +201,10 @@ def training_ratings(spark: SparkSession, data_dir: str, seed: int = TRAIN_SEED)
 
 
 def anime_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-ratings table every recommender reads."""
-    return load_clean_ratings(spark, data_dir)
+    """Write the current-ratings table every recommender reads, and a report of the rows dropped."""
+    out = work_dir(spark, "anime_ratings_load")
+    write_clean_ratings(spark, data_dir, f"{out}/ratings").write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/ratings")
 
 
 def ratings_load_report(ratings: DataFrame) -> DataFrame:
@@ -282,7 +285,9 @@ def duplicate_rating_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, titles and ratings for all clean ratings and for each side of the split."""
     split = load_clean_ratings(spark, data_dir).withColumn("subset", split_column())
-    return profile.matrix_shape_by(split, "user_id", "anime_id", "subset")
+    shape = profile.matrix_shape_by(split, "user_id", "anime_id", "subset")
+    labels = spark.createDataFrame([("all",), ("train",), ("test",)], "subset string")
+    return labels.join(shape, "subset", "left").na.fill(0)
 
 
 def rating_matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.functions.hashing import seeded_bucket
+from ratelens.functions.hashing import seeded_hash
 from ratelens.functions.ratings import train_test
 from ratelens.operators import als as als_ops
 from ratelens.operators import baseline
@@ -174,7 +174,8 @@ def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """ALS prediction for every warm test pair (user and title both in training)."""
     train, test = _materialized_split(spark, data_dir)
     model = fit_anime_als(train)
-    return als_ops.predict_pairs(model, test.select("user_id", "anime_id", "rating"))
+    scored = als_ops.predict_pairs(model, test.select("user_id", "anime_id", "rating"))
+    return scored.withColumns({c: F.col(c).cast("bigint") for c in ("user_id", "anime_id")})
 
 
 def als_best_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,14 +233,13 @@ def run_als_bias_job(spark: SparkSession, data_dir: str, out_path: str) -> DataF
 
 def als_bias_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: RMSE and count of warm test pairs for bias-corrected ALS."""
-    train, test = _materialized_split(spark, data_dir)
-    return baseline.rmse(als_bias_predictions(train, test))
+    return run_als_bias_job(spark, data_dir, f"{work_dir(spark, 'als_bias')}/metrics")
 
 
 def als_grid_search(spark: SparkSession, data_dir: str, parallelism: int = 9) -> DataFrame:
     """3-fold cross-validated RMSE of non-negative ALS over rank × maxIter × regParam."""
     train, _ = _materialized_split(spark, data_dir)
-    folds = train.withColumn("fold", F.pmod(seeded_bucket(FOLD_SEED, "user_id", "anime_id"), F.lit(3)).cast("int"))
+    folds = train.withColumn("fold", F.pmod(seeded_hash(FOLD_SEED, "user_id", "anime_id"), F.lit(3)).cast("int"))
     return als_ops.grid_search(
         folds, "user_id", "anime_id", "fold", GRID["ranks"], GRID["max_iters"], GRID["reg_params"],
         nonnegative=True, seed=2000, parallelism=parallelism,
@@ -320,6 +320,7 @@ def neighbor_score_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric, RMSE of edge scores against all test ratings of the neighbour title."""
     train, test = _split(spark, data_dir)
     s = _scored(train, _best(train))
+    s = materialize(s, "neighbor-scores")
     out = []
     for metric in ("cosine", "adjusted"):
         r = nb.edge_score_rmse(s.where(F.col("metric") == metric), test, "anime_id")
@@ -369,7 +370,7 @@ def run_knn_recommendation_job(spark: SparkSession, data_dir: str, out_dir: str)
 
 def knn_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unseen titles per user from cosine neighbours of the titles they rated."""
-    return _knn_recs(spark, data_dir, "cosine")
+    return run_knn_recommendation_job(spark, data_dir, work_dir(spark, "knn_recommendation"))
 
 
 def knn_user_recommendations_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def watch_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct watch events, each emitted once by a restartable de-duplicating stream."""
     out = work_dir(spark, "watch_event_dedup")
     path = we.run_event_dedup(table_stream(spark, data_dir, "watch_events"), out)
-    return spark.read.schema(SCHEMAS["watch_events"]).parquet(path)
+    return read_batches(spark, path, SCHEMAS["watch_events"]).select(SCHEMAS["watch_events"].names)
 
 
 def watch_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def watch_status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct on-time events per UTC day and status; late events go to their own output."""
     out = work_dir(spark, "watch_status_daily_counts")
     counts, _ = we.run_daily_counts(table_stream(spark, data_dir, "watch_events"), out)
-    return we.final_daily_counts(spark, counts, read_table(spark, data_dir, "watch_events"))
+    return spark.read.parquet(counts).select("day", "watching_status", "n_events")
 
 
 def rating_stream_title_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def late_rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_lines_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed rating lines, each source file applied once, from a restartable stream."""
+    """Parsed rating lines, each line applied once, from a restartable stream."""
     out = work_dir(spark, "rating_lines_stream_ingest")
     path = rs.run_line_ingest(table_stream(spark, data_dir, "rating_lines"), out)
     schema = ("file_name string, line_no long, user_id long, movie_id long, rating double, "

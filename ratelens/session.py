@@ -48,3 +48,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder`` on any file system that Spark can read; none when it doesn't exist."""
+    fs, path = _hadoop_path(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; fails when it exists already."""
+    fs, target = _hadoop_path(spark, path)
+    out = fs.create(target, False)
+    out.write(bytearray(text.encode()))
+    out.close()

@@ -27,7 +27,7 @@ TITLE_SCHEMA = T.StructType([
     T.StructField("anime_id", T.LongType()), T.StructField("n_ratings", T.LongType()),
     T.StructField("rating_sum", T.DoubleType()),
 ])
-FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+LINES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
 
 
 # ------------------------------------------------------------------ late rows
@@ -114,18 +114,21 @@ def title_means(titles: SnapshotTable) -> DataFrame:
 # ------------------------------------------------------------------ line ingest
 
 def ingest_batch(out_dir: str):
-    """foreachBatch function: parse lines of files not seen before, log the files last."""
+    """foreachBatch function: parse lines not seen before, and log their places last.
+
+    A line is known by file and number, so a file may arrive in pieces or twice.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = read_batches_before(spark, f"{out_dir}/files", batch_id, FILES_SCHEMA)
+        done = read_batches_before(spark, f"{out_dir}/lines", batch_id, LINES_SCHEMA)
         lines = batch.dropDuplicates(["file_name", "line_no"]).join(
-            done, "file_name", "left_anti")
+            done, ["file_name", "line_no"], "left_anti")
         lines = lines.persist()
         good, bad = parse_rating_lines(lines)
         write_batch(good, f"{out_dir}/ratings", batch_id)
         write_batch(bad, f"{out_dir}/quarantine", batch_id)
-        write_batch(lines.select("file_name").distinct(), f"{out_dir}/files", batch_id)
+        write_batch(lines.select("file_name", "line_no"), f"{out_dir}/lines", batch_id)
         lines.unpersist()
 
     return apply

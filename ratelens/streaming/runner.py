@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ratelens.session import list_names
 from ratelens.sources.tables import SCHEMAS
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` arriving in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the Parquet files of table ``name`` in ``folder``: single files, or folders of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def start(writer: DataStreamWriter, checkpoint: str, once: bool = True,
@@ -38,22 +40,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def read_batches_before(spark: SparkSession, path: str, batch_id: int | None, schema, read_as=None) -> DataFrame:
+    """Rows written by batches before ``batch_id``, so that a replayed batch ignores itself.
+
+    Empty when there are none yet. ``read_as`` gives the types of the files and of any partition columns.
+    """
+    if not list_names(spark, path):
+        return spark.createDataFrame([], schema)
+    reader = spark.read
+    if read_as is not None:
+        reader = reader.schema(T.StructType([*read_as, T.StructField("batch_id", T.IntegerType())]))
+    rows = reader.parquet(path)
+    return (rows if batch_id is None else rows.where(F.col("batch_id") < batch_id)).drop("batch_id")
+
+
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All rows written by ``write_batch`` under ``path`` (empty when none yet)."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def read_batches_before(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (so a replayed batch ignores itself)."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+    """All rows written under ``path`` (empty when none yet)."""
+    return read_batches_before(spark, path, None, schema)

@@ -1,24 +1,22 @@
 """Streaming jobs over watch-list events: de-duplication, current status, daily counts.
 
-Events arrive roughly in ``ingest_time`` order and ``event_time`` never follows
-``ingest_time``. Re-delivered copies are equal in every column, including
-``ingest_time``, so de-duplication state can be dropped once the ``ingest_time``
-watermark passes them.
+Re-delivered copies are equal in every column, including ``ingest_time``. Distinct events are
+stored by the day of that time, and a batch is compared only with the stored days it touches, so
+files may arrive in any order and as late as they like.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratelens.functions.ratings import latest_per_key
 from ratelens.operators.merge import upsert_latest, utc_date
+from ratelens.operators.relational import with_scalars
 from ratelens.sources.snapshots import SnapshotTable
 from ratelens.sources.tables import SCHEMAS
-from ratelens.streaming.runner import run_until_drained, write_batch
+from ratelens.streaming.runner import read_batches, read_batches_before, run_until_drained, write_batch
 
 EVENT_COLUMNS = [f.name for f in SCHEMAS["watch_events"]]
 EVENT_KEYS = ["user_id", "anime_id"]
@@ -29,21 +27,29 @@ CURRENT_SCHEMA = T.StructType([
     T.StructField("watched_episodes", T.IntegerType()), T.StructField("watching_status", T.IntegerType()),
 ])
 ON_TIME_MICROS = 48 * 3600 * 1_000_000
-_EPOCH_DAY = _dt.date(1970, 1, 1)
 
 
 # ------------------------------------------------------------------ de-duplication
 
-def dedup_events(events: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop exact copies (all columns equal, nulls equal); state expires by ingest time."""
-    return events.withWatermark("ingest_time", delay).dropDuplicates(EVENT_COLUMNS)
+def distinct_batch(path: str):
+    """foreachBatch function: append the events that no earlier batch had, by day of arrival."""
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = utc_date("ingest_time").cast("string").alias("ingest_day")
+        rows = batch.select(*EVENT_COLUMNS, F.coalesce(day, F.lit("none")).alias("ingest_day")).distinct()
+        touched = [r[0] for r in rows.select("ingest_day").distinct().collect()]  # calendar days
+        schema = T.StructType([*SCHEMAS["watch_events"], T.StructField("ingest_day", T.StringType())])
+        stored = read_batches_before(spark, path, batch_id, schema, schema)
+        new = rows.exceptAll(stored.where(F.col("ingest_day").isin(touched)).select(rows.columns))
+        new.write.mode("overwrite").partitionBy("ingest_day").parquet(f"{path}/batch_id={batch_id}")
 
-def run_event_dedup(events: DataFrame, out_dir: str, delay: str = "1 day") -> str:
-    """Append distinct events to ``out_dir/events`` (exactly-once file sink)."""
-    writer = dedup_events(events, delay).writeStream.format("parquet").outputMode("append").option(
-        "path", f"{out_dir}/events")
-    run_until_drained(writer, f"{out_dir}/_checkpoint")
+    return apply
+
+
+def run_event_dedup(events: DataFrame, out_dir: str) -> str:
+    """Append distinct events to ``out_dir/events``; a restart or a repeated file adds no copy."""
+    run_until_drained(events.writeStream.foreachBatch(distinct_batch(f"{out_dir}/events")), f"{out_dir}/_checkpoint")
     return f"{out_dir}/events"
 
 
@@ -93,41 +99,23 @@ def on_time(max_lag_micros: int = ON_TIME_MICROS):
     return lag <= F.lit(max_lag_micros)
 
 
-def daily_counts(events: DataFrame, delay: str = "72 hours") -> DataFrame:
-    """Distinct on-time events per (UTC day of event_time, status); works on streams too."""
-    deduped = events.where(on_time()).withWatermark("event_time", delay).dropDuplicates(EVENT_COLUMNS)
-    agg = deduped.groupBy(F.window("event_time", "1 day").alias("w"), "watching_status").agg(
+def daily_counts(events: DataFrame) -> DataFrame:
+    """On-time events per (UTC day of event_time, status), from distinct events."""
+    return events.where(on_time()).groupBy(utc_date("event_time").alias("day"), "watching_status").agg(
         F.count(F.lit(1)).alias("n_events"))
-    return agg.select(utc_date(F.col("w.start")).alias("day"), "watching_status", "n_events")
-
-
-def late_events(events: DataFrame, delay: str = "1 day") -> DataFrame:
-    return events.where(~on_time()).withWatermark("ingest_time", delay).dropDuplicates(EVENT_COLUMNS)
 
 
 def run_daily_counts(events: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Emit each closed day's counts once (append) and late events to their own output."""
-    counts = daily_counts(events).writeStream.format("parquet").outputMode("append").option(
-        "path", f"{out_dir}/daily_counts")
-    run_until_drained(counts, f"{out_dir}/_checkpoint_counts")
-    late = late_events(events).writeStream.format("parquet").outputMode("append").option(
-        "path", f"{out_dir}/late_events")
-    run_until_drained(late, f"{out_dir}/_checkpoint_late")
-    return f"{out_dir}/daily_counts", f"{out_dir}/late_events"
+    """Take in new events, then write the counts per day and the late events.
 
-
-def final_daily_counts(spark: SparkSession, emitted_path: str, all_events: DataFrame) -> DataFrame:
-    """Closed days as emitted by the stream, plus the days still open at end of input.
-
-    Days whose window had not closed when the input ended are counted from the events
-    with the same rules; closed days are taken from the stream's output unchanged.
+    ``closed`` marks days that no on-time event can change any more, going by the newest arrival. An
+    event that a delayed file brings later still is counted on the next run.
     """
-    emitted = spark.read.parquet(emitted_path).select("day", "watching_status", "n_events")
-    last = emitted.agg(F.max("day")).collect()[0][0]
-    rest = all_events
-    if last is not None:
-        # Only events after the last closed day can belong to an open day (pushed to the scan).
-        start = F.timestamp_seconds(F.lit((last - _EPOCH_DAY).days * 86_400))  # UTC midnight
-        rest = all_events.where(F.col("event_time") >= start)
-    open_days = daily_counts(rest).join(emitted.select("day").distinct(), "day", "left_anti")
-    return emitted.unionByName(open_days)
+    spark = events.sparkSession
+    distinct = read_batches(spark, run_event_dedup(events, out_dir), SCHEMAS["watch_events"])
+    newest = distinct.agg(F.max(utc_date("ingest_time")).alias("newest"))
+    counts = with_scalars(daily_counts(distinct), newest)
+    counts.select("day", "watching_status", "n_events", (F.date_add("day", 3) <= F.col("newest")).alias("closed")).write.mode(
+        "overwrite").parquet(f"{out_dir}/daily_counts")
+    distinct.where(~on_time()).select(EVENT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/late_events")
+    return f"{out_dir}/daily_counts", f"{out_dir}/late_events"

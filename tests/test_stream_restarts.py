@@ -70,10 +70,10 @@ def test_daily_counts_across_batches(spark, small_dir, tmp_dir):
     landing, rest = _stage(spark, small_dir, tmp_dir, "watch_events", 8, ["ingest_time", "user_id", "anime_id"], 8)
     out = os.path.join(tmp_dir, "out")
     counts, late = we.run_daily_counts(table_stream(spark, landing, "watch_events", max_files_per_trigger=1), out)
-    final = we.final_daily_counts(spark, counts, read_table(spark, small_dir, "watch_events"))
+    final = spark.read.parquet(counts).select("day", "watching_status", "n_events")
     _, rows = duck(small_dir, S.WATCH_STATUS_DAILY_COUNTS_SQL)
     assert_rows([tuple(r) for r in final.collect()], rows)
-    assert spark.read.parquet(counts).count() > 0          # closed days were emitted by the stream
+    assert spark.read.parquet(counts).where("closed").count() > 0
     _, distinct = duck(small_dir, "SELECT count(*) FROM (SELECT DISTINCT * FROM watch_events)")
     assert final.groupBy().sum("n_events").collect()[0][0] + spark.read.parquet(late).count() == distinct[0][0]
 
@@ -132,7 +132,7 @@ def test_dedup_emits_no_copy_twice_across_restart(spark, small_dir, tmp_dir):
     os.rename(glob.glob(os.path.join(again, "part-*.parquet"))[0], os.path.join(landing, "watch_events-900.parquet"))
     rest()
     path = we.run_event_dedup(table_stream(spark, landing, "watch_events", max_files_per_trigger=1), out)
-    got = spark.read.schema(SCHEMAS["watch_events"]).parquet(path)
+    got = read_batches(spark, path, SCHEMAS["watch_events"]).select(SCHEMAS["watch_events"].names)
     _, rows = duck(small_dir, S.WATCH_EVENT_DEDUP_SQL)
     assert got.count() == len(rows)
     assert_rows([tuple(r) for r in got.collect()], rows)

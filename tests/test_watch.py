@@ -19,8 +19,8 @@ def test_incremental_merge_equals_all_at_once(spark, data_root):
 
 def test_daily_commits_resume_and_replay(spark, tmp_dir):
     from ratelens.functions.ratings import clean_ratings
-    from ratelens.operators.merge import merge_rating_batches
-    from ratelens.sources.snapshots import SnapshotTable
+    from ratelens.operators.merge import current_ratings, merge_rating_batches
+    from ratelens.sources.deltas import DeltaTable
 
     # Made-up arrivals over four days with a re-rating, a late older rating, a copy and bad ratings.
     rows = [
@@ -36,18 +36,16 @@ def test_daily_commits_resume_and_replay(spark, tmp_dir):
     df = spark.createDataFrame(rows, "user_id long, anime_id long, rating float, rated_at timestamp, loaded_at timestamp")
     expect = sorted(tuple(r) for r in clean_ratings(df).select("user_id", "anime_id", "rating", "rated_at", "loaded_at").collect())
 
-    target = SnapshotTable(spark, f"{tmp_dir}/t", W.CLEAN_RATINGS_SCHEMA)
-    assert merge_rating_batches(df, target, 1, stop_after_commits=2) == 2
-    assert target.last_commit() == (2, "2019-01-02")
-    assert merge_rating_batches(df, target, 1) == 2        # resumes after the stop
-    assert merge_rating_batches(df, target, 1) == 0        # nothing left to apply
-    got = sorted(tuple(r) for r in target.read().select("user_id", "anime_id", "rating", "rated_at", "loaded_at").collect())
+    target = DeltaTable(spark, f"{tmp_dir}/t", W.CLEAN_RATINGS_SCHEMA)
+    assert merge_rating_batches(df, target, stop_after_commits=2) == 2
+    assert target.marks() == ["2019-01-01", "2019-01-02"]
+    assert merge_rating_batches(df, target, compact_after=3) == 2  # resumes after the stop
+    assert merge_rating_batches(df, target) == 0        # nothing left to apply
+    got = sorted(tuple(r) for r in current_ratings(target).select("user_id", "anime_id", "rating", "rated_at", "loaded_at").collect())
     assert got == expect
-    import json
-
-    details = [json.loads(r.details) for r in target.marks().collect()]
-    assert sum(v["n_invalid"] for d in details for v in d.values()) == 2
-    assert sorted(k for d in details for k in d) == ["2019-01-01", "2019-01-02", "2019-01-03", "2019-01-04"]
+    assert target.pending_deltas() == 0                     # the base took them in
+    assert target.marks() == ["2019-01-01", "2019-01-02", "2019-01-03", "2019-01-04"]
+    assert sum(target.details(mark)["n_invalid"] for mark in target.marks()) == 2
 
 
 def test_small_batch_merge_equals_aggregate_merge(spark):
