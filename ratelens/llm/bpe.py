@@ -103,12 +103,14 @@ def codec(path: str) -> Codec:
 
 
 def encode_texts(text: Column, folder: str | None = None, vocabulary: str = VOCABULARY) -> Column:
-    """Ids of each text as ``array<int>``; a null text has none."""
+    """Ids of each text as ``array<int>``; a null text has none, as an empty one."""
     @on_columns("array<int>")
     def encode(text: pa.Array) -> pa.Array:
-        coded = list(codec(tokenizer_file(vocabulary, folder)).encoder.encode([t or "" for t in text.to_pylist()]))
-        ends = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+        ids, ends = bytearray(), [0]
+        for coded in codec(tokenizer_file(vocabulary, folder)).encoder.encode([t or "" for t in text.to_pylist()]):
+            ids += coded
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "<i4")))
 
     return encode(text)
 

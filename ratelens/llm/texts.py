@@ -48,7 +48,7 @@ class ChunkEncoder:
     the short ones stay, which are the frequent ones.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], limit: int = 400_000, longest: int = 64):
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], limit: int = 200_000, longest: int = 64):
         self.encode_chunks, self.limit, self.longest = encode_chunks, limit, longest
         self.known: dict[str, bytes] = {}
 

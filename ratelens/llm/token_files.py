@@ -14,6 +14,7 @@ written under their final name only when complete, so a repeated task leaves the
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -101,6 +102,7 @@ class Vocabulary(NamedTuple):
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> Vocabulary:
     """Encoder of a byte-level tokenizer file, and the bits that its largest id needs."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a task of its own
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     ids = tokenizer.get_vocab()
