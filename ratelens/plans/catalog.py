@@ -333,3 +333,26 @@ def catalog_feature_pca(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     )
     features = a.select(F.col("mal_id").alias("anime_id"), F.array_distinct(tokens).alias("tokens"))
     return indicator_pca(features, "anime_id", "tokens", k)
+
+
+USER_GENRE_AFFINITY_SQL = """
+WITH""" + CLEAN_RATINGS_SQL + """,
+c AS (SELECT * FROM clean),
+g AS (SELECT DISTINCT mal_id AS anime_id, trim(unnest(string_split(genres, ',')), ' ') AS genre FROM anime WHERE genres <> 'Unknown'),
+u AS (SELECT user_id, avg(rating) AS user_mean FROM c GROUP BY user_id)
+SELECT user_id, genre, count(*) AS n_ratings, avg(rating) AS genre_mean, any_value(user_mean) AS user_mean,
+       genre_mean - any_value(user_mean) AS affinity
+FROM c JOIN g USING (anime_id) JOIN u USING (user_id) WHERE genre <> '' GROUP BY user_id, genre
+"""
+
+
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's mean rating per genre against their overall mean."""
+    clean = load_clean_ratings(spark, data_dir).select("user_id", "anime_id", "rating")
+    means = clean.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+    genres = _anime(spark, data_dir).where("genres != 'Unknown'").select(
+        F.col("mal_id").alias("anime_id"), F.explode(split_tags("genres")).alias("genre")).distinct()
+    per = clean.join(genres, "anime_id").groupBy("user_id", "genre").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("genre_mean"))
+    return per.join(means, "user_id").select(
+        "user_id", "genre", "n_ratings", "genre_mean", "user_mean", (F.col("genre_mean") - F.col("user_mean")).alias("affinity"))

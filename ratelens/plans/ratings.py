@@ -8,7 +8,7 @@ split is a seeded md5 hash of (user, title), so it never depends on partitioning
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.hashing import seeded_bucket, seeded_hash
@@ -20,6 +20,7 @@ from ratelens.functions.ratings import (
     valid_rating,
 )
 from ratelens.operators import profile
+from ratelens.operators.merge import utc_date
 from ratelens.operators.relational import global_rank, top_k, top_k_per_group, with_scalars
 from ratelens.session import work_dir
 from ratelens.sources.tables import read_table
@@ -440,3 +441,21 @@ def approx_user_median_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     from ratelens.operators.approx import approx_group_median
 
     return approx_group_median(load_clean_ratings(spark, data_dir), "user_id", "rating")
+
+
+TITLE_RATING_TREND_SQL = """
+WITH one AS (SELECT anime_id, rated_at, arg_max(rating::DOUBLE, (loaded_at, rating)) AS rating FROM anime_ratings
+  WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 1 AND 10 GROUP BY user_id, anime_id, rated_at),
+m AS (SELECT anime_id, date_trunc('month', rated_at)::DATE AS month, count(*) AS n_ratings, avg(rating) AS mean_rating FROM one GROUP BY ALL)
+SELECT *, mean_rating - lag(mean_rating) OVER (PARTITION BY anime_id ORDER BY month) AS change FROM m
+"""
+
+
+def title_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean rating per title and its change, to spot titles whose reception moves."""
+    valid = raw_ratings(spark, data_dir).where(valid_rating("rating")).withColumn("rating", F.col("rating").cast("double"))
+    single = valid.groupBy("user_id", "anime_id", "rated_at").agg(F.max(F.struct("loaded_at", "rating"))["rating"].alias("rating"))
+    month = F.trunc(utc_date("rated_at"), "month")
+    means = single.groupBy("anime_id", month.alias("month")).agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    earlier = F.lag("mean_rating").over(Window.partitionBy("anime_id").orderBy("month"))
+    return means.withColumn("change", F.col("mean_rating") - earlier)

@@ -412,3 +412,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_scalars(table, n_test).select(
         "model", "rmse", "n_scored", (F.col("n_scored") / F.col("_n_test")).alias("coverage")
     )
+
+
+def als_user_recs(spark: SparkSession, data_dir: str, users: tuple[int, ...] = (7, 19)) -> DataFrame:
+    """The factor model's five best titles for chosen users, with name and genres."""
+    model = fit_anime_als(_materialized_split(spark, data_dir)[0])
+    chosen = spark.createDataFrame([(user,) for user in users], "user_id long")
+    return als_ops.recommend_for_users(
+        model, chosen, _labels(spark, data_dir, "name", "genres"), "user_id", "anime_id", N_RECS, how="inner")
