@@ -7,6 +7,8 @@ user-centred ratings; each title keeps its five best neighbours.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ratelens.functions.ratings import train_test
 from ratelens.operators import als as als_ops
 from ratelens.operators import baseline
 from ratelens.operators import neighbors as nb
-from ratelens.operators.relational import join_dimension, top_k, with_scalars
+from ratelens.operators.relational import global_rank, join_dimension, top_k, top_k_per_group, with_scalars
 from ratelens.plans.ratings import SPLIT_SQL, load_clean_ratings
 from ratelens.session import materialize, work_dir
 from ratelens.sources.tables import read_table
@@ -24,6 +26,8 @@ ANIME_ALS = {"rank": 50, "max_iter": 10, "reg_param": 0.01, "seed": 2000}
 N_NEIGHBORS = 5
 N_RECS = 5
 DAMPING = 0.5
+#: Similarity metrics: the column they compare and their damping.
+METRICS = {"cosine": ("rating", 0.0), "adjusted": ("deviation", DAMPING)}
 GRID = {"ranks": [5, 10, 20], "max_iters": [5, 50, 150], "reg_params": [0.1, 0.01]}
 FOLD_SEED = 31
 
@@ -135,6 +139,24 @@ UNION ALL
 SELECT 'knn', sqrt(avg((rating - prediction) ^ 2)), count(*)::BIGINT, count(*) / (SELECT n FROM n_test) FROM knn
 """
 
+TOP_N_EVALUATION_EXACT_SQL = "WITH" + _PAIRS_SQL + """,
+warm AS (SELECT user_id FROM train INTERSECT SELECT user_id FROM test),
+popular AS (SELECT anime_id, count(*)::DOUBLE AS score FROM train GROUP BY anime_id),
+cands AS (SELECT 'popular' AS model, user_id, anime_id, score FROM warm, popular
+          UNION ALL
+          SELECT 'knn', r.user_id, s.j, max(s.score) FROM train r
+          JOIN scored s ON s.i = r.anime_id AND s.metric = 'cosine' JOIN warm ON warm.user_id = r.user_id
+          WHERE s.score IS NOT NULL GROUP BY r.user_id, s.j),
+unseen AS (SELECT * FROM cands c WHERE NOT EXISTS
+             (SELECT 1 FROM train r WHERE r.user_id = c.user_id AND r.anime_id = c.anime_id)),
+listed AS (SELECT * FROM unseen
+           QUALIFY row_number() OVER (PARTITION BY model, user_id ORDER BY score DESC, anime_id) <= 5)
+SELECT model, (SELECT count(*) FROM warm)::BIGINT AS n_users, count(t.user_id) / count(*) AS precision,
+       count(t.user_id) / (SELECT count(*) FROM test JOIN warm USING (user_id)) AS recall,
+       count(DISTINCT l.anime_id) / (SELECT count(DISTINCT anime_id) FROM train) AS title_coverage
+FROM listed l LEFT JOIN test t ON t.user_id = l.user_id AND t.anime_id = l.anime_id GROUP BY model
+"""
+
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return train_test(load_clean_ratings(spark, data_dir))
@@ -174,8 +196,7 @@ def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """ALS prediction for every warm test pair (user and title both in training)."""
     train, test = _materialized_split(spark, data_dir)
     model = fit_anime_als(train)
-    scored = als_ops.predict_pairs(model, test.select("user_id", "anime_id", "rating"))
-    return scored.withColumns({c: F.col(c).cast("bigint") for c in ("user_id", "anime_id")})
+    return als_ops.predict_pairs(model, test.select("user_id", "anime_id", "rating"))
 
 
 def als_best_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +205,7 @@ def als_best_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = train_test(clean)
     model = fit_anime_als(train)
     seen = clean.select("user_id", "anime_id")
-    return als_ops.top_n_unseen(model, seen, "user_id", "anime_id", N_RECS)
+    return als_ops.top_n_unseen(model, seen, N_RECS)
 
 
 def run_als_recommendation_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -195,11 +216,11 @@ def run_als_recommendation_job(spark: SparkSession, data_dir: str, out_dir: str)
     """
     train, test = _materialized_split(spark, data_dir)
     model = fit_anime_als(train)
-    model.write().overwrite().save(f"{out_dir}/model")
+    model.save(f"{out_dir}/model")
     baseline.rmse(als_ops.predict_pairs(model, test)).write.mode("overwrite").parquet(
         f"{out_dir}/metrics"
     )
-    recs = als_ops.top_n_all(model, "user_id", "anime_id", N_RECS)
+    recs = als_ops.top_n_all(model, N_RECS)
     labelled = join_dimension(recs, _labels(spark, data_dir, "name", "genres"), "anime_id", "left")
     labelled.select("user_id", "rank", "anime_id", "score", "name", "genres").write.mode(
         "overwrite"
@@ -290,8 +311,7 @@ def _best(train: DataFrame) -> DataFrame:
     Both metrics come from one pass over the co-rater pairs.
     """
     centred = nb.center_by_user(train.select("user_id", "anime_id", "rating"), "user_id")
-    sims = nb.similarities(centred, "user_id", "anime_id",
-                           {"cosine": ("rating", 0.0), "adjusted": ("deviation", DAMPING)})
+    sims = nb.similarities(centred, "user_id", "anime_id", METRICS)
     best = nb.best_neighbors(sims, N_NEIGHBORS, by=("metric", "item"))
     return best.withColumn("rank", F.col("rank").cast("int"))
 
@@ -319,34 +339,31 @@ def neighbor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbor_score_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric, RMSE of edge scores against all test ratings of the neighbour title."""
     train, test = _split(spark, data_dir)
-    s = _scored(train, _best(train))
-    s = materialize(s, "neighbor-scores")
-    out = []
-    for metric in ("cosine", "adjusted"):
-        r = nb.edge_score_rmse(s.where(F.col("metric") == metric), test, "anime_id")
-        out.append(r.select(F.lit(metric).alias("metric"), "rmse", "n_pairs"))
-    return out[0].unionByName(out[1])
+    return nb.edge_score_rmse(_scored(train, _best(train)), test, "anime_id", by=("metric",))
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogued neighbours of the most-rated training title, for both metrics."""
     train = _split(spark, data_dir)[0]
     counts = train.groupBy("anime_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = top_k(counts, [F.col("_n").desc(), F.col("anime_id").asc()], 1).select(
-        F.col("anime_id").alias("_hot")
-    )
-    best = with_scalars(_best(train), hot).where(F.col("item") == F.col("_hot"))
+    hot = top_k(counts, [F.col("_n").desc(), F.col("anime_id").asc()], 1).select("anime_id")
+    centred = nb.center_by_user(train.select("user_id", "anime_id", "rating"), "user_id")
+    sims = nb.similarities_of(centred, "user_id", "anime_id", hot, METRICS)
+    best = nb.best_neighbors(sims, N_NEIGHBORS, by=("metric", "item")).withColumn("rank", F.col("rank").cast("int"))
     labelled = best.join(_labels(spark, data_dir, "name", "genres"),
                          F.col("neighbor") == F.col("anime_id"))
     return labelled.select("metric", "rank", F.col("neighbor").alias("neighbor_id"), "similarity",
                            "name", "genres")
 
 
-def _knn_recs(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
-    train = _split(spark, data_dir)[0]
+def _neighbor_lists(train: DataFrame, edges: DataFrame, factor: float) -> DataFrame:
+    """Five unseen titles per user from neighbour ``edges`` scored by ``factor`` times the source title's mean."""
     # The neighbour table is small but costly: materialise it once for the size check and use.
-    scored = materialize(_scored(train, _best(train)).where(F.col("metric") == metric), "neighbor-edges")
-    recs = nb.recommend_from_neighbors(train, scored, "user_id", "anime_id", N_RECS)
+    scored = materialize(nb.edge_scores(edges, nb.item_means(train, "anime_id"), factor), "neighbor-edges")
+    return nb.recommend_from_neighbors(train, scored, "user_id", "anime_id", N_RECS)
+
+
+def _named_lists(spark: SparkSession, data_dir: str, recs: DataFrame) -> DataFrame:
     labelled = join_dimension(recs, _labels(spark, data_dir, "name"), "anime_id", "left")
     return labelled.select("user_id", F.col("rank").cast("int").alias("rank"), "anime_id", "score", "name")
 
@@ -360,11 +377,8 @@ def run_knn_recommendation_job(spark: SparkSession, data_dir: str, out_dir: str)
         "overwrite").parquet(f"{out_dir}/neighbors")
     edges = spark.read.parquet(f"{out_dir}/neighbors").select(
         F.col("anime_id").alias("item"), F.col("neighbor_id").alias("neighbor"), "similarity")
-    scored = materialize(nb.edge_scores(edges, nb.item_means(train, "anime_id"), 0.5), "neighbor-edges")
-    recs = nb.recommend_from_neighbors(train, scored, "user_id", "anime_id", N_RECS)
-    labelled = join_dimension(recs, _labels(spark, data_dir, "name"), "anime_id", "left")
-    labelled.select("user_id", F.col("rank").cast("int").alias("rank"), "anime_id", "score", "name").write.mode(
-        "overwrite").parquet(f"{out_dir}/recommendations")
+    _named_lists(spark, data_dir, _neighbor_lists(train, edges, 0.5)).write.mode("overwrite").parquet(
+        f"{out_dir}/recommendations")
     return spark.read.parquet(f"{out_dir}/recommendations")
 
 
@@ -375,7 +389,9 @@ def knn_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_user_recommendations_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unseen titles per user from damped adjusted-cosine neighbours."""
-    return _knn_recs(spark, data_dir, "adjusted")
+    train = _split(spark, data_dir)[0]
+    edges = nb.best_neighbors(_adjusted(train), N_NEIGHBORS).drop("rank")
+    return _named_lists(spark, data_dir, _neighbor_lists(train, edges, 1.0))
 
 
 def _knn_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -418,5 +434,45 @@ def als_user_recs(spark: SparkSession, data_dir: str, users: tuple[int, ...] = (
     """The factor model's five best titles for chosen users, with name and genres."""
     model = fit_anime_als(_materialized_split(spark, data_dir)[0])
     chosen = spark.createDataFrame([(user,) for user in users], "user_id long")
-    return als_ops.recommend_for_users(
-        model, chosen, _labels(spark, data_dir, "name", "genres"), "user_id", "anime_id", N_RECS, how="inner")
+    return als_ops.recommend_for_users(model, chosen, _labels(spark, data_dir, "name", "genres"), N_RECS)
+
+
+def popular_unseen(train: DataFrame, user: str, item: str, n: int) -> DataFrame:
+    """Per user, the ``n`` most rated items that the user has not rated; ties go to the smaller id.
+
+    Among the first ``n + rated`` items at least ``n`` are new to a user, so no more are looked at.
+    """
+    counts = train.groupBy(item).agg(F.count(F.lit(1)).alias("_times"))
+    places = materialize(global_rank(counts, [F.col("_times").desc(), F.col(item)], "_place"), "popular-items")
+    first = F.sequence(F.lit(1).cast("bigint"), F.count(F.lit(1)) + F.lit(n))
+    looked_at = train.groupBy(user).agg(first.alias("_first")).select(user, F.explode("_first").alias("_place"))
+    unseen = join_dimension(looked_at, places, "_place").join(train.select(user, item), [user, item], "left_anti")
+    return top_k_per_group(unseen, [user], [F.col("_place")], n)
+
+
+def top_n_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the five-title lists of three recommenders match what users rated in the test data.
+
+    Users with training and test ratings count. A hit is a listed title that the user rated in the test data.
+    """
+    train, test = _materialized_split(spark, data_dir)
+    seen = train.select("user_id", "anime_id")
+    rated = test.join(seen.select("user_id").distinct(), "user_id", "left_semi").select(
+        "user_id", "anime_id", F.lit(1).alias("hit"))
+    lists = {
+        "popular": popular_unseen(train, "user_id", "anime_id", N_RECS),
+        "knn": _neighbor_lists(train, nb.best_neighbors(_cosine(train), N_NEIGHBORS).drop("rank"), 0.5),
+        "als": als_ops.top_n_unseen(fit_anime_als(train), seen, N_RECS),
+    }
+    listed = reduce(DataFrame.union, [
+        recs.select(F.lit(model).alias("model"), "user_id", "anime_id") for model, recs in lists.items()])
+    listed = listed.join(rated.select("user_id").distinct(), "user_id", "left_semi")
+    found = listed.join(rated, ["user_id", "anime_id"], "left").groupBy("model").agg(
+        F.count(F.lit(1)).alias("listed"), F.count("hit").alias("hits"), F.countDistinct("anime_id").alias("titles"))
+    totals = rated.agg(F.countDistinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_rated"))
+    every = spark.createDataFrame([(model,) for model in lists], "model string").join(found, "model", "left")
+    every = with_scalars(with_scalars(every, totals), train.agg(F.countDistinct("anime_id").alias("n_titles")))
+    hits, titles = F.coalesce("hits", F.lit(0)), F.coalesce("titles", F.lit(0))
+    return every.select(
+        "model", "n_users", F.try_divide("hits", "listed").alias("precision"),
+        F.try_divide(hits, "n_rated").alias("recall"), F.try_divide(titles, "n_titles").alias("title_coverage"))

@@ -77,6 +77,30 @@ def test_als_predict_scores_warm_pairs_with_factor_dot(spark, sf_dir):
     assert dot.where(F.abs(F.col("prediction") - F.col("d")) > 1e-3).count() == 0
 
 
+def test_als_takes_ids_above_32_bits(spark):
+    from ratelens.operators import als as als_ops
+
+    # Made-up ratings; each id is far above 2**31 and would collide with others if it were cut to 32 bits.
+    far = 1 << 40
+    rows = [(u * far, i * far + 7, float(1 + (u * i) % 5)) for u in range(1, 9) for i in range(1, 7) if (u + i) % 4]
+    ratings = spark.createDataFrame(rows, "user_id long, anime_id long, rating double")
+    model = als_ops.fit_als(ratings, "user_id", "anime_id", rank=2, max_iter=3, blocks=2)
+    assert {(r.user_id, r.anime_id) for r in model.transform(ratings).collect()} == {r[:2] for r in rows}
+    unseen = als_ops.top_n_unseen(model, ratings.select("user_id", "anime_id"), 9).collect()
+    assert {(r.user_id, r.anime_id) for r in unseen} == {
+        (u * far, i * far + 7) for u in range(1, 9) for i in range(1, 7) if not (u + i) % 4}
+    assert als_ops.top_n_all(model, 3).count() == 8 * 3
+
+
+def test_top_n_evaluation(spark, sf_dir):
+    got = RC.top_n_evaluation_job(spark, sf_dir)
+    assert dict(got.dtypes) == {"model": "string", "n_users": "bigint", "precision": "double", "recall": "double", "title_coverage": "double"}
+    found = {r.model: r for r in got.collect()}
+    _, rows = duck(sf_dir, RC.TOP_N_EVALUATION_EXACT_SQL)
+    assert_rows([tuple(found[m]) for m in ("popular", "knn")], rows)
+    assert found["als"].n_users == found["knn"].n_users and 0 <= found["als"].recall <= 1
+
+
 def test_best_unseen_excludes_rated_titles(spark, sf_dir):
     from ratelens.operators import als as als_ops
     from ratelens.plans.ratings import load_clean_ratings
@@ -85,7 +109,7 @@ def test_best_unseen_excludes_rated_titles(spark, sf_dir):
     clean = load_clean_ratings(spark, sf_dir)
     train, _ = train_test(clean)
     model = RC.fit_anime_als(train, rank=8, max_iter=5)
-    recs = als_ops.top_n_unseen(model, clean.select("user_id", "anime_id"), "user_id", "anime_id", 5)
+    recs = als_ops.top_n_unseen(model, clean.select("user_id", "anime_id"), 5)
     assert recs.join(clean, ["user_id", "anime_id"], "left_semi").count() == 0
     per_user = recs.groupBy("user_id").count()
     n_items = train.select("anime_id").distinct().count()
@@ -104,7 +128,7 @@ def test_recommend_for_one_user_with_labels(spark, sf_dir):
     model = RC.fit_anime_als(train, rank=8, max_iter=5)
     users = spark.createDataFrame([(7,)], "user_id long")
     labels = RC._labels(spark, sf_dir, "name", "genres")
-    one = als_ops.recommend_for_users(model, users, labels, "user_id", "anime_id", 5).collect()
+    one = als_ops.recommend_for_users(model, users, labels, 5).collect()
     assert [r.rank for r in sorted(one, key=lambda r: r.rank)] == [1, 2, 3, 4, 5]
     assert {r.user_id for r in one} == {7}
     assert one[0].__fields__ == ["user_id", "rank", "anime_id", "score", "name", "genres"]
