@@ -7,6 +7,8 @@ therefore hold equal symbols, except near their ends, and each symbol knows the
 
 Every window of 13 words is represented by the longest symbol that depends on nothing outside it.
 Only windows whose symbol occurs in several documents are compared, as whole windows.
+
+A text that equals that of an earlier document repeats all of its windows, so it is not compared at all.
 """
 
 from __future__ import annotations
@@ -153,13 +155,18 @@ def windows(text: pa.Array, shared: pa.Array) -> pa.Array:
 
 
 @on_columns("struct<n_words:bigint,n_removed:bigint,text:string>")
-def without(text: pa.Array, repeated: pa.Array) -> pa.Array:
-    """Each text without the words of its ``repeated`` windows; the words left are joined by one blank."""
+def without(text: pa.Array, repeated: pa.Array, copy: pa.Array) -> pa.Array:
+    """Each text without the words of its ``repeated`` windows, or of all windows in a ``copy``.
+
+    The words left are joined by one blank.
+    """
     out = []
-    for t, gone in zip(utf8(text), repeated):
+    for t, gone, copied in zip(utf8(text), repeated, copy.to_pylist()):
         words = t.split()
         kept = words
-        if gone.is_valid and len(gone) and len(words) >= WINDOW:
+        if copied:
+            kept = words if len(words) < WINDOW else []
+        elif gone.is_valid and len(gone) and len(words) >= WINDOW:
             names, _ = word_names([t])
             starts = np.flatnonzero(np.isin(window_names(names)[:len(words) - WINDOW + 1], gone.values.to_numpy().view(np.uint64)))
             edge = np.zeros(len(words) + 1, np.int64)
@@ -185,10 +192,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     named = texts.where(F.col("id").isNotNull())
-    found = materialize(named.select("id", symbols("text").alias("symbols")), "symbols")
-    each = found.select("id", F.explode("symbols").alias("symbol"))
+    digest = F.unhex(F.md5(F.col("text").cast("binary")))
+    found = materialize(named.select("id", digest.alias("digest"), symbols("text").alias("symbols")), "symbols")
+    earliest = found.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = materialize(found.select("id", "digest").join(earliest, "digest").where("id > first").select("id", "digest").distinct(), "copies")
+    each = found.join(copies, ["id", "digest"], "left_anti").select("id", F.explode("symbols").alias("symbol"))
     shared = each.join(_in_several(each, "symbol").select("symbol").hint("shuffle_hash"), "symbol").groupBy("id").agg(F.collect_list("symbol").alias("shared"))
     compared = materialize(named.join(shared, "id").select("id", windows("text", "shared").alias("windows")), "windows")
     each = compared.select("id", F.explode("windows").alias("window"))
     repeated = each.join(_in_several(each, "window").hint("shuffle_hash"), "window").where("id > first").groupBy("id").agg(F.collect_list("window").alias("repeated"))
-    return texts.join(repeated, "id", "left").select("id", without("text", "repeated").alias("left")).select("id", "left.*")
+    marks = repeated.join(copies.groupBy("id").agg(F.collect_list("digest").alias("copies")), "id", "full")
+    is_copy = F.coalesce(F.array_contains("copies", digest), F.lit(False))
+    return texts.join(marks, "id", "left").select("id", without("text", "repeated", is_copy).alias("left")).select("id", "left.*")
