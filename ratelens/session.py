@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Setting that has shuffle files deleted at the end of the execution that wrote them.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, configuring one for local sessions when unset."""
@@ -42,11 +45,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage like ``checkpoint()`` but computes the plan only once (a
     reliable checkpoint of an uncached plan computes it twice), and later scans can
-    prune columns and push filters into the written files.
+    prune columns and push filters into the written files. Shuffle files are of no use once
+    the table stands, so executors delete them at once and not when the driver collects garbage.
     """
     spark = df.sparkSession
     path = work_dir(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
