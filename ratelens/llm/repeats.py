@@ -177,12 +177,6 @@ def without(text: pa.Array, repeated: pa.Array, copy: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())]))
 
 
-def _in_several(rows: DataFrame, name: str) -> DataFrame:
-    """Values of column ``name`` that occur in more than one document, with the smallest."""
-    return materialize(rows.groupBy(name).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-                       .select(name, "first"), f"shared-{name}s")
-
-
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``n_words``, ``n_removed`` and remaining ``text`` for every row of ``docs``.
 
@@ -197,10 +191,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     earliest = found.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     copies = materialize(found.select("id", "digest").join(earliest, "digest").where("id > first").select("id", "digest").distinct(), "copies")
     each = found.join(copies, ["id", "digest"], "left_anti").select("id", F.explode("symbols").alias("symbol"))
-    shared = each.join(_in_several(each, "symbol").select("symbol").hint("shuffle_hash"), "symbol").groupBy("id").agg(F.collect_list("symbol").alias("shared"))
+    # Counting shuffles less than comparing ids would. Rows that share an id are told apart from copies below.
+    several = materialize(each.groupBy("symbol").count().where("count > 1").select("symbol"), "shared-symbols")
+    shared = each.join(several.hint("shuffle_hash"), "symbol").groupBy("id").agg(F.collect_list("symbol").alias("shared"))
     compared = materialize(named.join(shared, "id").select("id", windows("text", "shared").alias("windows")), "windows")
     each = compared.select("id", F.explode("windows").alias("window"))
-    repeated = each.join(_in_several(each, "window").hint("shuffle_hash"), "window").where("id > first").groupBy("id").agg(F.collect_list("window").alias("repeated"))
+    several = materialize(each.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+                          .select("window", "first"), "shared-windows")
+    repeated = each.join(several.hint("shuffle_hash"), "window").where("id > first").groupBy("id").agg(F.collect_list("window").alias("repeated"))
     marks = repeated.join(copies.groupBy("id").agg(F.collect_list("digest").alias("copies")), "id", "full")
     is_copy = F.coalesce(F.array_contains("copies", digest), F.lit(False))
     return texts.join(marks, "id", "left").select("id", without("text", "repeated", is_copy).alias("left")).select("id", "left.*")
