@@ -187,11 +187,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     named = texts.where(F.col("id").isNotNull())
     digest = F.unhex(F.md5(F.col("text").cast("binary")))
-    found = materialize(named.select("id", digest.alias("digest"), symbols("text").alias("symbols")), "symbols")
-    earliest = found.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    copies = materialize(found.select("id", "digest").join(earliest, "digest").where("id > first").select("id", "digest").distinct(), "copies")
-    each = found.join(copies, ["id", "digest"], "left_anti").select("id", F.explode("symbols").alias("symbol"))
-    # Counting shuffles less than comparing ids would. Rows that share an id are told apart from copies below.
+    # One row for each different text, with the first document that has it.
+    found = materialize(named.select("id", digest.alias("digest"), symbols("text").alias("symbols")).groupBy("digest").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("symbols", "id").alias("symbols")), "symbols")
+    each = found.select(F.col("first").alias("id"), F.explode("symbols").alias("symbol"))
+    # Counting shuffles less than comparing ids would. Different texts under one id are sorted out below.
     several = materialize(each.groupBy("symbol").count().where("count > 1").select("symbol"), "shared-symbols")
     shared = each.join(several.hint("shuffle_hash"), "symbol").groupBy("id").agg(F.collect_list("symbol").alias("shared"))
     compared = materialize(named.join(shared, "id").select("id", windows("text", "shared").alias("windows")), "windows")
@@ -199,6 +199,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     several = materialize(each.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
                           .select("window", "first"), "shared-windows")
     repeated = each.join(several.hint("shuffle_hash"), "window").where("id > first").groupBy("id").agg(F.collect_list("window").alias("repeated"))
-    marks = repeated.join(copies.groupBy("id").agg(F.collect_list("digest").alias("copies")), "id", "full")
+    copied = found.where("first < last").select("digest", "first")
+    copies = named.select("id", digest.alias("digest")).join(copied, "digest").where("id > first").groupBy("id").agg(F.collect_set("digest").alias("copies"))
+    marks = repeated.join(copies, "id", "full")
     is_copy = F.coalesce(F.array_contains("copies", digest), F.lit(False))
     return texts.join(marks, "id", "left").select("id", without("text", "repeated", is_copy).alias("left")).select("id", "left.*")
