@@ -2,7 +2,7 @@
 
 Texts that pass the plain rules are described by three transformed statistics. For every
 (language, source) a minimum-covariance-determinant estimate is found by C-steps: keep the
-three quarters of texts nearest to the current centre, take their mean and covariance, repeat.
+half of the texts nearest to the current centre, take their mean and covariance, repeat.
 A text is rejected when its Mahalanobis distance from its group's estimate is too large.
 
 Each C-step is one aggregation. Distances are binned on a fine logarithmic scale and moments are
@@ -31,9 +31,9 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks")
 
 #: Share of texts in the subset of smallest covariance determinant.
-SUBSET = 0.75
+SUBSET = 0.5
 #: Makes the covariance of that subset consistent for normal data in three dimensions.
-CONSISTENCY = 1.61
+CONSISTENCY = 2.46
 C_STEPS = 4
 PRIOR_ROWS = 30
 #: Largest Mahalanobis distance of a text that is kept.
@@ -128,12 +128,13 @@ def fit_estimates(counted: DataFrame, steps: int = C_STEPS) -> DataFrame:
     rows = counted.where(~base_failed(F.col("counts"))).select("grp", *[
         x.alias(f"x{i}") for i, x in enumerate(_features(F.col("counts")))])
     x = [F.col(c) for c in rows.columns[1:]]
-    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000) for c in x]
-    overall = rows.agg(*quartiles).first()
-    spread = np.array([q or [0.0, 0.0, 0.0] for q in overall])
-    mean, var = spread[:, 1], np.maximum((spread[:, 2] - spread[:, 0]) / 1.349, 1e-3) ** 2
+    steps_of_5 = [F.percentile_approx(c, [i / 20 for i in range(21)], 1000) for c in x]
+    overall = np.array([q or [0.0] * 21 for q in rows.agg(*steps_of_5).first()])
+    # The width of the shortest half stays that of good texts as long as these are the majority.
+    mean, half = overall[:, 10], (overall[:, 10:] - overall[:, :11]).min(axis=1)
+    var = np.maximum(half / 1.349, 1e-3) ** 2
     start = F.array(*[F.lit(float(v)) for v in np.diag(1 / var).ravel()])
-    estimates = rows.groupBy("grp").agg(F.array(*[q[1] for q in quartiles]).alias("centre")).withColumn("precision", start)
+    estimates = rows.groupBy("grp").agg(F.array(*[F.percentile_approx(c, 0.5, 1000) for c in x]).alias("centre")).withColumn("precision", start)
     estimates = materialize(estimates, "quality-start")
     pairs = [x[i] * x[j] for i in range(len(x)) for j in range(i, len(x))]
     nearest = Window.partitionBy("grp").orderBy("bin")
