@@ -169,9 +169,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     usable = signed.where(F.col("id").isNotNull() & (F.col("n") > 0))
     copies = materialize(usable.groupBy("sequence").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("times"))
                          .where("times > 1").select("sequence", "first"), "copies")
-    copied = usable.select("id", "sequence").join(copies, "sequence").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    copied = materialize(copied.distinct(), "copy-links")
-    single = usable.join(copied.select(F.col("a").alias("id")).distinct(), "id", "left_anti")
+    copied = materialize(usable.select("id", "sequence").join(copies, "sequence").where("id != first").distinct(), "copy-links")
+    # An id may have other texts besides its copy; these are still searched.
+    single = usable.join(copied, ["id", "sequence"], "left_anti")
     placed = single.select("id", "n", F.explode("bands").alias("band"))
     shared = materialize(placed.groupBy("band").agg(F.min(F.struct("id", "n")).alias("head"), F.count(F.lit(1)).alias("times"))
                          .where("times > 1").select("band", "head"), "shared-bands")
@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     other = blocks.select("band", F.col("block").alias("block_b"), F.col("members").alias("members_b"))
     met = blocks.join(other, "band").where("block <= block_b").select("band", "members", "members_b", (F.col("block") == F.col("block_b")).alias("same"))
     pairs = materialize(met.mapInArrow(_close_pairs, "a bigint, b bigint").distinct(), "close-pairs")
-    links = links.union(_confirmed(pairs, texts)).union(copied)
+    links = links.union(_confirmed(pairs, texts)).union(copied.select("id", "first"))
 
     components = materialize(connected_components(links), "near-components")
     found = signed.select("id", "n").join(components.withColumnRenamed("node", "id"), "id", "left")
@@ -203,12 +203,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, the document with the smallest id.
+    """The rows of ``docs`` without near duplicates: of each group, the row with the smallest id.
 
-    Of rows that share an id, one stays. Rows without an id all stay.
+    Different texts under one id are compared like those of different ids. Of rows that share id and
+    text, one stays. Rows without an id all stay.
     """
-    dropped = materialize(near_duplicates(docs, id_col, text_col).where("NOT kept").select(
-        F.col("id").alias(id_col)).distinct(), "near-duplicates")
-    known = docs.where(F.col(id_col).isNotNull())
-    return known.join(dropped, id_col, "left_anti").dropDuplicates([id_col]).select(docs.columns).union(
-        docs.where(F.col(id_col).isNull()))
+    known = docs.where(F.col(id_col).isNotNull()).select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).cast("bigint").alias("id"),
+        F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    linked = near_duplicates(known, "key", "text").where("component != id").select(F.col("id").alias("key"), "component")
+    linked = materialize(linked.distinct(), "near-linked")
+    lowest = linked.select(F.col("component").alias("key"), "component").distinct()
+    members = materialize(linked.union(lowest).join(known.select("id", "key"), "key"), "near-members")
+    first = members.groupBy("component").agg(F.min(F.struct("id", "key")).alias("first")).select("first.key")
+    dropped = materialize(members.join(first, "key", "left_anti").select("id", "key").distinct(), "near-duplicates")
+    kept = known.select("doc", "id", "key").join(dropped, ["id", "key"], "left_anti").dropDuplicates(["id", "key"])
+    return kept.select("doc.*").union(docs.where(F.col(id_col).isNull()))
