@@ -37,13 +37,16 @@ RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20, "AKIA"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,40}PRIVATE KEY-----)?", 0, 1, "PRIVATE KEY-----"),
+    # Up to the END line, whatever stands between; without one, the header lines and the key body.
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:"
+         r"(?:[^-]|-(?!----(?:BEGIN|END) [A-Z ]{0,40}PRIVATE KEY-----))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+         r"|(?:\s++(?<=\n)[A-Za-z][A-Za-z0-9-]*+:[^\n]*+)*+[A-Za-z0-9+/=\s]*+)", 0, 1, "PRIVATE KEY-----"),
     Rule("github", r"gh[opsur]_[A-Za-z0-9]{36,}", 0, 1, "gh"),
     Rule("slack", r"xox[abeoprs]-[A-Za-z0-9-]{10,}", 0, 1, "xox"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}", 0, 1, "AIza"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}", 0, 1, "k_live_"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 1, "eyJ"),
-    Rule("url_login", r"(?<=://)[A-Za-z0-9._-]{1,64}:[^\s:/@]{1,128}(?=@)", 0, 1, "://"),
+    Rule("url_login", r"(?<=://)[A-Za-z0-9._-]++:[^\s:/@]++(?=@)", 0, 1, "://"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
