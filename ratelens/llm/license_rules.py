@@ -75,7 +75,8 @@ ms-pl | microsoft | microsoft public license(?: ms pl)?
 ms-rl | microsoft | microsoft reciprocal license(?: ms rl)?
 zlib | misrepresented | the origin of this software must not be misrepresented
 zlib | zlib | (?:the )?zlib(?: libpng)? license
-libpng | libpng | (?:png reference library|libpng) license(?: version 2)?
+libpng | png reference | png reference library license(?: version 2)?
+libpng | libpng | libpng license(?: version 2)?
 unlicense | public domain | this is free and unencumbered software released into the public domain
 unlicense | unlicense | (?:the )?unlicense
 wtfpl | wtfpl | wtfpl
@@ -117,7 +118,8 @@ pddl-1.0 | data commons | open data commons public domain dedication(?: and)? li
 ofl-1.1 | open font | sil open font license(?: v| version)?(?: ?1 1)?
 ofl-1.1 | ofl | ofl(?: v| version)? ?1 1
 lppl-1.3c | latex | latex project public license(?: v| version)?(?: ?1 3c?)?
-psf-2.0 | python software | (?:python software foundation|psf) license(?: agreement)?(?: version 2)?
+psf-2.0 | python software | python software foundation license(?: agreement)?(?: version 2)?
+psf-2.0 | psf | psf license(?: agreement)?(?: version 2)?
 php-3.01 | php | php license(?: v| version)? ?3 01
 php-3.0 | php | php license(?: v| version)? ?3 0
 postgresql | postgresql | postgresql licen[cs]e
@@ -198,7 +200,7 @@ HINT = r"""
 proprietary | confidential | proprietary and confidential
 proprietary | proprietary | proprietary (?:software|license|information)
 proprietary | without permission | may not be (?:copied|reproduced|distributed|used) without permission
-proprietary | prior written | without (?:the )?(?:express |prior )*written (?:permission|consent)
+proprietary | written | without (?:the )?(?:express |prior )*written (?:permission|consent)
 commercial | commercial licen | commercial licen[cs]e
 non-commercial | commercial use | (?:for )?non ?commercial use only
 non-commercial | commercial purposes | not for commercial purposes
