@@ -29,9 +29,12 @@ class DeltaTable:
         return json.loads(self.spark.read.text(f"{self.path}/commits/{mark}.json").first()[0])
 
     def stage(self, rows: DataFrame) -> None:
-        """Write deltas from rows with a column ``mark``; earlier staged rows of the same marks are replaced."""
+        """Write deltas from rows with a column ``mark``; earlier staged rows of the same marks are replaced.
+
+        A small batch is written as one file, a large one by several tasks.
+        """
         typed = rows.select("mark", *[F.col(f.name).cast(f.dataType) for f in self.schema])
-        typed.repartition("mark").write.option("partitionOverwriteMode", "dynamic").partitionBy("mark").mode(
+        typed.hint("rebalance", "mark").write.option("partitionOverwriteMode", "dynamic").partitionBy("mark").mode(
             "overwrite").parquet(f"{self.path}/deltas")
 
     def publish(self, mark: str, details: dict) -> None:

@@ -48,6 +48,22 @@ def test_daily_commits_resume_and_replay(spark, tmp_dir):
     assert sum(target.details(mark)["n_invalid"] for mark in target.marks()) == 2
 
 
+def test_a_large_batch_is_written_by_several_tasks(spark, tmp_dir):
+    from ratelens.session import list_names
+    from ratelens.sources.deltas import DeltaTable
+
+    rows = spark.range(0, 300_000, 1, 8).selectExpr("id", "if(id % 1000 = 0, '2019-01-02', '2019-01-01') AS mark")
+    target, size = DeltaTable(spark, f"{tmp_dir}/t", spark.range(0).schema), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "100k")
+    try:
+        target.stage(rows)
+    finally:
+        spark.conf.unset(size)
+    files = [sum(name.endswith(".parquet") for name in list_names(spark, f"{tmp_dir}/t/deltas/mark=2019-01-0{day}")) for day in (1, 2)]
+    assert files[0] > 2 and files[1] == 1
+    assert spark.read.parquet(f"{tmp_dir}/t/deltas").distinct().count() == 300_000
+
+
 def test_small_batch_merge_equals_aggregate_merge(spark):
     from ratelens.operators.merge import RATING_KEYS, RATING_ORDER, upsert_latest
 
