@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.llm import bpe, licenses, mixing, near_duplicates, quality, repeats, secrets, token_files, vectors
+from ratelens.llm import bpe, licenses, mixing, near_duplicates, phrases, quality, repeats, secrets, token_files, vectors
 from ratelens.session import work_dir
 from ratelens.sources.tables import read_table
 
@@ -59,3 +59,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return vectors.top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items each document quotes, and how many of its words stand in them."""
+    index = phrases.build_index(read_table(spark, data_dir, "documents"))
+    return phrases.contamination_report(phrases.find_items(index, read_table(spark, data_dir, "benchmark")))
