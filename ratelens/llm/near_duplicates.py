@@ -3,9 +3,9 @@
 Signatures need two permutations of the 32-bit numbers: one scatters the shingles, the other, shifted
 circularly by k, gives coordinate k. Bands of coordinates put documents into buckets. Equal word
 sequences are one document from the start. In a bucket, each document first meets the smallest one only.
-Buckets that still hold several components afterwards are cut into blocks of bounded size; whole
-signatures are compared block against block, and only pairs between components whose signatures come
-close are confirmed.
+Buckets that still hold several components afterwards are cut into blocks of bounded size. Within a block,
+then between blocks, signatures that come close are confirmed on full sets at once, and only links that join
+two components are handed on: a group of near copies gives about as many links as it has documents.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ BANDS, ROWS = 60, 6
 PERCENT = 75
 #: Equal coordinates from which a pair is worth confirming. At similarity 0.75 fewer are as rare as no shared band.
 CLOSE = int(0.65 * BANDS * ROWS)
-BLOCK_DOCS = 500
+#: Shingles in a block, about two megabytes.
+BLOCK_SHINGLES = 250_000
+#: Bands whose buckets are searched within their blocks first, which joins most of each group.
+FIRST_BANDS = 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,30 +80,45 @@ def band_names(signature: np.ndarray) -> np.ndarray:
     return names.view(np.int64)
 
 
-@on_columns("struct<n:bigint,sequence:binary,bands:array<bigint>,signature:binary>")
+def _signed(sets: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Signatures of the sets that are not empty, some at a time."""
+    group, held = [], 0
+    full = [s for s in sets if len(s)]
+    for i, s in enumerate(full):
+        group.append(s)
+        held += len(s)
+        if held > 30_000 or i == len(full) - 1:
+            yield signatures(group)
+            group, held = [], 0
+
+
+@on_columns("struct<n:bigint,sequence:binary,bands:array<bigint>>")
 def minhash(text: pa.Array) -> pa.Array:
-    """Number of shingles, digest of the word sequence, band names, and the low byte of each coordinate."""
+    """Number of shingles, digest of the word sequence, and band names."""
     texts = utf8(text)
     sets = [shingles(t) for t in texts]
-    full = [i for i, s in enumerate(sets) if len(s)]
-    bands, low, group, held = [np.empty(0, np.int64)], [None] * len(sets), [], 0
-    for i in full:
-        group.append(i)
-        held += len(sets[i])
-        if held > 30_000 or i == full[-1]:
-            signed = signatures([sets[g] for g in group])
-            bands.append(band_names(signed).ravel())
-            for g, row in zip(group, signed.astype(np.uint8)):
-                low[g] = row.tobytes()
-            group, held = [], 0
+    bands = [np.empty(0, np.int64), *(band_names(signed).ravel() for signed in _signed(sets))]
     has = np.array([len(s) > 0 for s in sets], bool)
     ends = np.cumsum(np.append(0, has * BANDS)).astype(np.int32)
     return pa.StructArray.from_arrays([
         pa.array([len(s) for s in sets], pa.int64()),
         pa.array([hashlib.blake2b(b" ".join(t.lower().split()), digest_size=16).digest() for t in texts], pa.binary()),
         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(bands))),
-        pa.array(low, pa.binary()),
-    ], ["n", "sequence", "bands", "signature"])
+    ], ["n", "sequence", "bands"])
+
+
+@on_columns("struct<signature:binary,shingles:binary>")
+def full_sets(text: pa.Array) -> pa.Array:
+    """The low byte of each coordinate, and all shingles, of texts that have words."""
+    sets = [shingles(t) for t in utf8(text)]
+    low = [row.tobytes() for signed in _signed(sets) for row in signed.astype(np.uint8)]
+    return pa.StructArray.from_arrays([pa.array(low, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], ["signature", "shingles"])
+
+
+def _reach(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets of shingles are similar."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= PERCENT * (len(a) + len(b) - both)
 
 
 @on_columns("boolean")
@@ -110,9 +128,7 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     for a, b in zip(utf8(left), utf8(right)):
         if a != last:
             last, kept = a, shingles(a)
-        other = shingles(b)
-        both = len(np.intersect1d(kept, other, assume_unique=True))
-        out.append(100 * both >= PERCENT * (len(kept) + len(other) - both))
+        out.append(_reach(kept, shingles(b)))
     return pa.array(out, pa.bool_())
 
 
@@ -124,39 +140,66 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(joined.select("a", "b", similar("text_a", "text_b").alias("same")), "near-links").where("same").select("a", "b")
 
 
-def _members(members: pa.ListScalar) -> tuple[np.ndarray, ...]:
-    """Ids, set sizes, components, band names and signatures in one block."""
+def _members(members: pa.ListScalar) -> tuple:
+    """Ids, components, signatures and shingle sets of one block."""
     rows = members.values
-    number = lambda name: pc.struct_field(rows, name).to_numpy(zero_copy_only=False)
-    bands = pc.struct_field(rows, "bands").flatten().to_numpy(zero_copy_only=False).reshape(len(rows), BANDS)
+    ids, component = (pc.struct_field(rows, name).to_numpy(zero_copy_only=False) for name in ("id", "component"))
     signature = np.frombuffer(b"".join(pc.struct_field(rows, "signature").to_pylist()), np.uint8).reshape(len(rows), -1)
-    return number("id"), number("n"), number("component"), bands, signature
+    return ids, component.copy(), signature, [np.frombuffer(s, np.uint64) for s in pc.struct_field(rows, "shingles").to_pylist()]
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of two blocks of one bucket that may be similar and are not connected yet.
+def joining_links(left: tuple, right: tuple) -> Iterator[tuple[int, int]]:
+    """Confirmed links between members of two blocks, or of one given twice, that join components.
 
-    A pair is reported only in the first bucket that it shares.
+    Every pair is looked at unless links found before have put both into one component.
     """
+    ids, component, signature, sets = right
+    n = np.array([len(s) for s in sets])
+    for i, (own_id, signed, own) in enumerate(zip(left[0], left[2], left[3])):
+        at = np.flatnonzero((component != left[1][i]) & (100 * np.minimum(n, len(own)) >= PERCENT * np.maximum(n, len(own))))
+        close = np.count_nonzero(signature[at] == signed, axis=1)
+        for j in at[np.argsort(-close, kind="stable")][:np.count_nonzero(close >= CLOSE)]:
+            if component[j] != left[1][i] and _reach(own, sets[j]):
+                yield int(own_id), int(ids[j])
+                merged = component[j]
+                for labels in (left[1], component):
+                    labels[labels == merged] = left[1][i]
+
+
+def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for band, left, right, same in zip(*(batch.column(i) for i in range(4))):
-            ids, n, component, bands, signature = _members(right)
-            found = []
-            for i, own, group, names, signed in zip(*_members(left)):
-                at = np.flatnonzero((component != group) & (100 * np.minimum(n, own) >= PERCENT * np.maximum(n, own)))
-                if same.as_py():
-                    at = at[ids[at] > i]
-                at = at[np.count_nonzero(signature[at] == signed, axis=1) >= CLOSE]
-                at = at[names[np.argmax(bands[at] == names, axis=1)] == band.as_py()]
-                found.append(np.stack([np.minimum(ids[at], i), np.maximum(ids[at], i)]))
-            a, b = np.concatenate(found, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        for left, right, same in zip(*(batch.column(i) for i in range(3))):
+            block = _members(left)
+            found = list(joining_links(block, block if same.as_py() else _members(right)))
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in range(2)], ["a", "b"])
 
 
 def _may_match(n: str, m: str):
     return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
 
 
+def _links_left(buckets: DataFrame, links: DataFrame, texts: DataFrame, within_blocks: bool = False) -> DataFrame:
+    """Links that join components of ``links``, found in the buckets that hold several; ``a``, ``b``."""
+    joined = materialize(connected_components(links), "near-components")
+    named = materialize(buckets.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", "n", F.coalesce("component", "id").alias("component")), "named-buckets")
+    mixed = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("n"))
+    mixed = materialize(mixed.where("low != high").select("band", F.ceil(F.col("n") / BLOCK_SHINGLES).alias("blocks")), "mixed-bands")
+    rows = materialize(named.join(mixed, "band").select("band", "blocks", "id", "component"), "mixed-buckets")
+    wanted = texts.join(rows.select("id").distinct(), "id").where(F.length("text") > 0)
+    sets = materialize(wanted.select("id", full_sets("text").alias("s")).where(F.length("s.shingles") > 0), "near-sets")
+    blocks = rows.join(sets, "id").groupBy("band", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
+        F.collect_list(F.struct("id", "component", "s.signature", "s.shingles")).alias("members"))
+    if within_blocks:
+        none = F.array().cast(blocks.schema["members"].dataType)
+        met = blocks.select("members", none.alias("other"), F.lit(True).alias("same"))
+    else:
+        blocks = materialize(blocks, "bucket-blocks")
+        other = blocks.select("band", F.col("block").alias("block_b"), F.col("members").alias("other"))
+        met = blocks.join(other, "band").where("block <= block_b").select("members", "other", (F.col("block") == F.col("block_b")).alias("same"))
+    return materialize(met.mapInArrow(_join_blocks, "a bigint, b bigint").distinct(), "near-links")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``n_shingles``, ``component`` and ``kept`` for every row of ``docs``.
 
@@ -172,28 +215,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copied = materialize(usable.select("id", "sequence").join(copies, "sequence").where("id != first").distinct(), "copy-links")
     # An id may have other texts besides its copy; these are still searched.
     single = usable.join(copied, ["id", "sequence"], "left_anti")
-    placed = single.select("id", "n", F.explode("bands").alias("band"))
+    placed = single.select("id", "n", F.posexplode("bands").alias("turn", "band"))
     shared = materialize(placed.groupBy("band").agg(F.min(F.struct("id", "n")).alias("head"), F.count(F.lit(1)).alias("times"))
                          .where("times > 1").select("band", "head"), "shared-bands")
-    buckets = materialize(placed.join(shared, "band").select("band", "id", "n", "head"), "buckets")
+    buckets = materialize(placed.join(shared, "band").select("turn", "band", "id", "n", "head"), "buckets")
 
     to_head = buckets.where((F.col("id") != F.col("head.id")) & _may_match("n", "head.n"))
     stars = to_head.groupBy("id").agg(F.min("head.id").alias("a")).select("a", F.col("id").alias("b"))
     links = _confirmed(stars, texts)
-    joined = materialize(connected_components(links), "near-components")
-
-    named = buckets.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", "n", F.coalesce("component", "id").alias("component"))
-    named = materialize(named, "named-buckets")
-    mixed = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("times"))
-    mixed = materialize(mixed.where("low != high").select("band", F.ceil(F.col("times") / BLOCK_DOCS).alias("blocks")), "mixed-bands")
-    rows = named.join(mixed, "band").join(single.select("id", "bands", "signature"), "id")
-    blocks = materialize(rows.groupBy("band", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
-        F.collect_list(F.struct("id", "n", "component", "bands", "signature")).alias("members")), "bucket-blocks")
-    other = blocks.select("band", F.col("block").alias("block_b"), F.col("members").alias("members_b"))
-    met = blocks.join(other, "band").where("block <= block_b").select("band", "members", "members_b", (F.col("block") == F.col("block_b")).alias("same"))
-    pairs = materialize(met.mapInArrow(_close_pairs, "a bigint, b bigint").distinct(), "close-pairs")
-    links = links.union(_confirmed(pairs, texts)).union(copied.select("id", "first"))
+    links = links.union(_links_left(buckets.where(F.col("turn") < FIRST_BANDS), links, texts, within_blocks=True))
+    links = links.union(_links_left(buckets, links, texts)).union(copied.select("id", "first"))
 
     components = materialize(connected_components(links), "near-components")
     found = signed.select("id", "n").join(components.withColumnRenamed("node", "id"), "id", "left")
