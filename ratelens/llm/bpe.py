@@ -102,15 +102,23 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
+def _encoded(text: pa.Array, coder: Codec) -> pa.ListArray:
+    ids, ends = bytearray(), [0]
+    for coded in coder.encoder.encode([t or "" for t in text.to_pylist()]):
+        ids += coded
+        ends.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "<i4")))
+
+
+def _decoded(ids: pa.ListArray, coder: Codec) -> pa.Array:
+    return pa.array([coder.decode(i.values.to_pylist()) if i.is_valid else None for i in ids], pa.binary())
+
+
 def encode_texts(text: Column, folder: str | None = None, vocabulary: str = VOCABULARY) -> Column:
     """Ids of each text as ``array<int>``; a null text has none, as an empty one."""
     @on_columns("array<int>")
     def encode(text: pa.Array) -> pa.Array:
-        ids, ends = bytearray(), [0]
-        for coded in codec(tokenizer_file(vocabulary, folder)).encoder.encode([t or "" for t in text.to_pylist()]):
-            ids += coded
-            ends.append(len(ids) // 4)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "<i4")))
+        return _encoded(text, codec(tokenizer_file(vocabulary, folder)))
 
     return encode(text)
 
@@ -119,23 +127,31 @@ def decode_ids(ids: Column, folder: str | None = None, vocabulary: str = VOCABUL
     """Bytes of each list of ids; null for null."""
     @on_columns("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        decoder = codec(tokenizer_file(vocabulary, folder))
-        return pa.array([None if i is None else decoder.decode(i.tolist() if hasattr(i, "tolist") else i)
-                         for i in ids.to_pylist()], pa.binary())
+        return _decoded(ids, codec(tokenizer_file(vocabulary, folder)))
 
     return decode(ids)
 
 
+def round_trip(text: Column, folder: str | None = None, vocabulary: str = VOCABULARY) -> Column:
+    """The ``ids`` of each text and the ``bytes`` that they decode to, from one pass over the texts."""
+    @on_columns("struct<ids:array<int>,bytes:binary>")
+    def both(text: pa.Array) -> pa.Array:
+        coder = codec(tokenizer_file(vocabulary, folder))
+        ids = _encoded(text, coder)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, coder)], ["ids", "bytes"])
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, folder: str | None = None, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` wrapped as ``doc``, with their ``ids``. A null text is encoded as an empty one."""
     return docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), encode_texts(F.col(text_col), folder).alias("ids"))
 
 
-def bpe_report(encoded: DataFrame, folder: str | None = None, id_col: str = "doc_id") -> DataFrame:
+def round_trip_report(docs: DataFrame, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Number and digest of the ids of each document, and digest of the bytes they decode to."""
-    return encoded.select(
-        F.col(f"doc.{id_col}").alias(id_col), F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), folder), 256).alias("decoded_sha256"),
-    )
+    coded = docs.select(F.col(id_col), round_trip(F.col(text_col), folder).alias("coded"))
+    return coded.select(
+        id_col, F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"), F.sha2("coded.bytes", 256).alias("decoded_sha256"))

@@ -48,12 +48,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document, by kind and place."""
-    return secrets.secret_report(secrets.with_finds(read_table(spark, data_dir, "documents")))
+    return secrets.secret_report(secrets.with_finds(read_table(spark, data_dir, "documents"), columns=["doc_id"]))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document by byte-level BPE, decode it again, and return digests of both."""
-    return bpe.bpe_report(bpe.encode_documents(read_table(spark, data_dir, "documents")))
+    return bpe.round_trip_report(read_table(spark, data_dir, "documents"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,9 +106,11 @@ def update_ledger(texts: DataFrame, ledger_dir: str, text_col: str = "text", rul
 
 
 def with_finds(docs: DataFrame, ledger_dir: str | None = None, text_col: str = "text",
-               rules: tuple[Rule, ...] = RULES) -> DataFrame:
+               rules: tuple[Rule, ...] = RULES, columns: list[str] | None = None) -> DataFrame:
     """Each row of ``docs`` wrapped as ``doc``, with ``finds``: start, end (exclusive, in characters) and kind.
 
+    ``columns`` are those to wrap, by default all; without the text, the rows are much cheaper to join.
+
     ``ledger_dir`` is kept between runs; without one, the run gets a ledger of its own. Null texts
     count as empty ones. Every row of ``docs`` comes back once, repeated rows included.
     """
@@ -118,7 +120,7 @@ def with_finds(docs: DataFrame, ledger_dir: str | None = None, text_col: str = "
     ledger = docs.sparkSession.read.schema(LEDGER).parquet(ledger_dir).where(F.size("finds") > 0)
     finds = ledger.groupBy("blob").agg(F.array_sort(F.array_distinct(F.filter(
         F.flatten(F.collect_list("finds")), lambda f: f["version"].isin(current)))).alias("finds"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), content_name(F.col(text_col)).alias("blob"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns or docs.columns]).alias("doc"), content_name(F.col(text_col)).alias("blob"))
     joined = rows.join(materialize(finds, "secret-finds"), "blob", "left")
     return joined.select("doc", F.coalesce("finds", F.array().cast(FINDS)).alias("finds"))
 

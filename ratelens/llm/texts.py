@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 
 def on_columns(returns: str) -> Callable:
-    """Make a function of Arrow arrays one of columns. Its type is parsed on call, when a session exists."""
+    """Make a function of Arrow arrays one of columns. Its type is parsed on call, when a session exists.
+
+    It is marked as non-deterministic, which keeps Spark from evaluating it again for a filter on its result.
+    """
     def wrap(function: Callable[..., pa.Array]) -> Callable[..., Column]:
         @functools.wraps(function)
         def call(*columns: Column | str) -> Column:
-            return F.arrow_udf(function, returns)(*columns)
+            return F.arrow_udf(function, returns).asNondeterministic()(*columns)
 
         return call
 
@@ -48,7 +51,7 @@ class ChunkEncoder:
     the short ones stay, which are the frequent ones.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], limit: int = 200_000, longest: int = 64):
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], limit: int = 400_000, longest: int = 64):
         self.encode_chunks, self.limit, self.longest = encode_chunks, limit, longest
         self.known: dict[str, bytes] = {}
 

@@ -93,6 +93,11 @@ class TokenFile:
     def document(self, i: int) -> np.ndarray:
         return self.ids(self.starts[i], self.starts[i + 1])
 
+    def documents(self, first: int, end: int) -> list[np.ndarray]:
+        """Ids of the documents from ``first`` to before ``end``; each block is unpacked once."""
+        starts = self.starts[first:end + 1]
+        return np.split(self.ids(starts[0], starts[-1]), starts[1:-1] - starts[0])
+
 
 class Vocabulary(NamedTuple):
     encoder: ChunkEncoder
@@ -193,7 +198,7 @@ def read_token_files(spark: SparkSession, folder: str, files: DataFrame) -> Data
                     some = range(at, min(at + 1000, len(file.doc_ids)))
                     yield pa.RecordBatch.from_arrays([
                         pa.array([name.as_py()] * len(some)), pa.array(file.doc_ids[at:at + 1000]),
-                        pa.array(file.starts[some.start:some.stop]), pa.array([file.document(i).tobytes() for i in some], pa.binary()),
+                        pa.array(file.starts[some.start:some.stop]), pa.array([ids.tobytes() for ids in file.documents(some.start, some.stop)], pa.binary()),
                     ], ["file", "doc_id", "within", "ids"])
 
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
