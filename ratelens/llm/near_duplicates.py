@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ratelens.llm.components import connected_components
 from ratelens.llm.texts import on_columns, utf8
+from ratelens.operators.relational import join_dimension
 from ratelens.session import materialize
 
 SHINGLE_WORDS = 5
@@ -30,7 +31,7 @@ BANDS, ROWS = 60, 6
 PERCENT = 75
 #: Equal coordinates from which a pair is worth confirming. At similarity 0.75 fewer are as rare as no shared band.
 CLOSE = int(0.65 * BANDS * ROWS)
-#: Shingles in a block, about two megabytes.
+#: Shingles in a block, about a megabyte.
 BLOCK_SHINGLES = 250_000
 #: Bands whose buckets are searched within their blocks first, which joins most of each group.
 FIRST_BANDS = 8
@@ -109,10 +110,10 @@ def minhash(text: pa.Array) -> pa.Array:
 
 @on_columns("struct<signature:binary,shingles:binary>")
 def full_sets(text: pa.Array) -> pa.Array:
-    """The low byte of each coordinate, and all shingles, of texts that have words."""
+    """The low byte of each coordinate, and all shingles by 32-bit names, of texts that have words."""
     sets = [shingles(t) for t in utf8(text)]
     low = [row.tobytes() for signed in _signed(sets) for row in signed.astype(np.uint8)]
-    return pa.StructArray.from_arrays([pa.array(low, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], ["signature", "shingles"])
+    return pa.StructArray.from_arrays([pa.array(low, pa.binary()), pa.array([np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets], pa.binary())], ["signature", "shingles"])
 
 
 def _reach(a: np.ndarray, b: np.ndarray) -> bool:
@@ -145,7 +146,7 @@ def _members(members: pa.ListScalar) -> tuple:
     rows = members.values
     ids, component = (pc.struct_field(rows, name).to_numpy(zero_copy_only=False) for name in ("id", "component"))
     signature = np.frombuffer(b"".join(pc.struct_field(rows, "signature").to_pylist()), np.uint8).reshape(len(rows), -1)
-    return ids, component.copy(), signature, [np.frombuffer(s, np.uint64) for s in pc.struct_field(rows, "shingles").to_pylist()]
+    return ids, component.copy(), signature, [np.frombuffer(s, np.uint32) for s in pc.struct_field(rows, "shingles").to_pylist()]
 
 
 def joining_links(left: tuple, right: tuple) -> Iterator[tuple[int, int]]:
@@ -186,7 +187,8 @@ def _links_left(buckets: DataFrame, links: DataFrame, texts: DataFrame, within_b
     mixed = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("n"))
     mixed = materialize(mixed.where("low != high").select("band", F.ceil(F.col("n") / BLOCK_SHINGLES).alias("blocks")), "mixed-bands")
     rows = materialize(named.join(mixed, "band").select("band", "blocks", "id", "component"), "mixed-buckets")
-    wanted = texts.join(rows.select("id").distinct(), "id").where(F.length("text") > 0)
+    some = materialize(rows.select("id").distinct(), "near-ids")
+    wanted = join_dimension(texts, some, "id").where(F.length("text") > 0)
     sets = materialize(wanted.select("id", full_sets("text").alias("s")).where(F.length("s.shingles") > 0), "near-sets")
     blocks = rows.join(sets, "id").groupBy("band", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
         F.collect_list(F.struct("id", "component", "s.signature", "s.shingles")).alias("members"))
