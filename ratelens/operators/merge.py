@@ -8,7 +8,7 @@ applying everything at once all give the same table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,18 @@ def upsert_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str],
     return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + values])
 
 
+#: Deltas that gather before they are merged into the base.
+MERGE_AFTER = 100
+
+
+def append_latest(table: DeltaTable, best: DataFrame, mark: str, latest: Callable[[DataFrame], DataFrame]) -> None:
+    """Publish the rows of one batch; now and then replace all rows by the ``latest`` per key."""
+    table.stage(best.withColumn("mark", F.lit(mark)))
+    table.publish(mark, {})
+    if table.pending_deltas() >= MERGE_AFTER:
+        table.compact(latest(table.read()))
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

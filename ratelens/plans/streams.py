@@ -77,8 +77,7 @@ def watch_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct on-time events per UTC day and status; late events go to their own output."""
     out = work_dir(spark, "watch_status_daily_counts")
-    counts, _ = we.run_daily_counts(table_stream(spark, data_dir, "watch_events"), out)
-    return spark.read.parquet(counts).select("day", "watching_status", "n_events")
+    return we.run_daily_counts(table_stream(spark, data_dir, "watch_events"), out).drop("closed")
 
 
 def rating_stream_title_means(spark: SparkSession, data_dir: str) -> DataFrame:

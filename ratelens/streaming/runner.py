@@ -13,11 +13,11 @@ from ratelens.sources.tables import SCHEMAS
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``: single files, or folders of part files."""
+    """Stream table ``name`` in ``folder``: ``<name>.parquet`` and arrivals named ``<name>-*.parquet``, files or folders."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def start(writer: DataStreamWriter, checkpoint: str, once: bool = True,

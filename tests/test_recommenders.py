@@ -129,7 +129,9 @@ def test_recommend_for_one_user_with_labels(spark, sf_dir):
     users = spark.createDataFrame([(7,)], "user_id long")
     labels = RC._labels(spark, sf_dir, "name", "genres")
     one = als_ops.recommend_for_users(model, users, labels, 5).collect()
-    assert [r.rank for r in sorted(one, key=lambda r: r.rank)] == [1, 2, 3, 4, 5]
+    known = {r.anime_id for r in labels.collect()}
+    best = als_ops.top_n_all(model, 5).where("user_id = 7").collect()
+    assert sorted((r.rank, r.anime_id) for r in one) == sorted((r.rank, r.anime_id) for r in best if r.anime_id in known)
     assert {r.user_id for r in one} == {7}
     assert one[0].__fields__ == ["user_id", "rank", "anime_id", "score", "name", "genres"]
 
@@ -170,3 +172,25 @@ def test_one_pass_metrics_equal_separate_passes(spark, sf_dir):
     for metric, single in [("cosine", cos), ("adjusted", adj)]:
         a = both.where(F.col("metric") == metric).select("item", "neighbor", "similarity", "n_common")
         assert_rows([tuple(r) for r in a.collect()], [tuple(r) for r in single.collect()])
+
+
+def test_titles_without_a_label_leave_a_gap_in_the_rank(spark):
+    from ratelens.operators import als as als_ops
+
+    rows = [(u, i, float(1 + (u * i) % 5)) for u in range(12) for i in range(8) if (u + i) % 7]
+    model = als_ops.fit_als(spark.createDataFrame(rows, "user_id long, anime_id long, rating double"), "user_id", "anime_id", rank=2, max_iter=3)
+    users = spark.createDataFrame([(3,)], "user_id long")
+    best = [r.anime_id for r in als_ops.top_n_all(model, 5).where("user_id = 3").orderBy("rank").collect()]
+    labels = spark.createDataFrame([(i, f"title {i}") for i in range(8) if i != best[1]], "anime_id long, name string")
+    found = als_ops.recommend_for_users(model, users, labels, 5).orderBy("rank").collect()
+    assert [(r["rank"], r.anime_id) for r in found] == [(k + 1, i) for k, i in enumerate(best) if k != 1]
+
+
+def test_blocks_follow_the_number_of_ratings(spark):
+    from ratelens.operators import als as als_ops
+
+    slots = spark.sparkContext.defaultParallelism
+    assert als_ops.default_blocks(spark, 1000) == slots
+    assert als_ops.default_blocks(spark, 1000, 9) == max(2, slots // 9)
+    for fits in (1, 9):
+        assert als_ops.default_blocks(spark, 1000 * als_ops.RATINGS_PER_BLOCK, fits) == 1000

@@ -50,7 +50,7 @@ def test_title_means_across_batches_and_restart(spark, small_dir, tmp_dir):
     rs.run_title_means(table_stream(spark, landing, "anime_ratings", max_files_per_trigger=1), out)
     rest()
     titles = rs.run_title_means(table_stream(spark, landing, "anime_ratings", max_files_per_trigger=1), out)
-    assert titles.last_commit()[0] == 6
+    assert len(titles.marks()) == 6
     _, rows = duck(small_dir, S.RATING_STREAM_TITLE_MEANS_SQL)
     assert_rows([tuple(r) for r in rs.title_means(titles).collect()], rows)
 
@@ -67,13 +67,16 @@ def test_current_status_across_batches_and_restart(spark, small_dir, tmp_dir):
 
 
 def test_daily_counts_across_batches(spark, small_dir, tmp_dir):
-    landing, rest = _stage(spark, small_dir, tmp_dir, "watch_events", 8, ["ingest_time", "user_id", "anime_id"], 8)
+    landing, rest = _stage(spark, small_dir, tmp_dir, "watch_events", 8, ["ingest_time", "user_id", "anime_id"], 5)
     out = os.path.join(tmp_dir, "out")
-    counts, late = we.run_daily_counts(table_stream(spark, landing, "watch_events", max_files_per_trigger=1), out)
-    final = spark.read.parquet(counts).select("day", "watching_status", "n_events")
+    we.run_daily_counts(table_stream(spark, landing, "watch_events", max_files_per_trigger=2), out)
+    rest()
+    counts = we.run_daily_counts(table_stream(spark, landing, "watch_events", max_files_per_trigger=1), out)
+    final, late = counts.drop("closed"), os.path.join(out, "late_events")
     _, rows = duck(small_dir, S.WATCH_STATUS_DAILY_COUNTS_SQL)
     assert_rows([tuple(r) for r in final.collect()], rows)
-    assert spark.read.parquet(counts).where("closed").count() > 0
+    told = spark.read.parquet(os.path.join(out, "closed_days"))
+    assert told.count() == told.select("day", "watching_status").distinct().count() == counts.where("closed").count() > 0
     _, distinct = duck(small_dir, "SELECT count(*) FROM (SELECT DISTINCT * FROM watch_events)")
     assert final.groupBy().sum("n_events").collect()[0][0] + spark.read.parquet(late).count() == distinct[0][0]
 
@@ -119,6 +122,7 @@ def test_late_split_keeps_every_row(spark, small_dir, tmp_dir):
     total = spark.read.parquet(f"{small_dir}/anime_ratings.parquet").count()
     assert late.count() + ok.count() == total
     assert late.where("lag_hours <= 168").count() == 0
+    assert dict(spark.read.parquet(main).dtypes)["rating"] == "float"
     assert ok.where("(unix_micros(loaded_at) - unix_micros(rated_at)) > 604800000000").count() == 0
 
 
@@ -136,3 +140,26 @@ def test_dedup_emits_no_copy_twice_across_restart(spark, small_dir, tmp_dir):
     _, rows = duck(small_dir, S.WATCH_EVENT_DEDUP_SQL)
     assert got.count() == len(rows)
     assert_rows([tuple(r) for r in got.collect()], rows)
+
+
+def test_a_commit_writes_only_its_batch_and_deltas_are_merged_in_time(spark, tmp_dir, monkeypatch):
+    from ratelens.operators import merge
+    from ratelens.sources.deltas import DeltaTable, batch_mark
+
+    monkeypatch.setattr(merge, "MERGE_AFTER", 3)
+    table = DeltaTable(spark, os.path.join(tmp_dir, "t"), rs.TITLE_SCHEMA, "anime_id")
+    rows = lambda version, ids: spark.createDataFrame([(i, version, version, 1.0) for i in ids], "anime_id long, version long, n_ratings long, rating_sum double")
+    for version, ids in enumerate([range(200), [5], [5, 900]]):
+        merge.append_latest(table, rows(version, ids), batch_mark(version), rs.latest_titles)
+        assert spark.read.parquet(f"{table.path}/deltas").where(F.col("version") == version).count() == len(ids)
+    assert table.pending_deltas() == 0 and table.read().count() == 201
+    merge.append_latest(table, rows(3, [7]), batch_mark(3), rs.latest_titles)
+    found = {r.anime_id: r.version for r in rs.latest_titles(table.read(rs._buckets(table, rows(0, [5, 7])))).collect()}
+    assert found[5] == 2 and found[7] == 3 and len(found) < 201
+
+
+def test_ranges_name_every_line_once(spark):
+    places = [("a", i) for i in [*range(1, 9), 12, 13, *range(99_990, 100_011)]] + [("b", 5)]
+    found = rs.line_ranges(spark.createDataFrame(places, "file_name string, line_no long")).collect()
+    assert sorted((r.file_name, i) for r in found for i in range(r.first, r["last"] + 1)) == sorted(places)
+    assert len(found) == 5
