@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.operators.relational import with_scalars
+from ratelens.operators.relational import join_dimension, with_scalars
 
 
 def min_count(n_baskets: int, support: float) -> int:
@@ -60,3 +60,17 @@ def rule_interest(rules: DataFrame, itemsets: DataFrame, n_baskets: DataFrame) -
         "antecedent", "consequent", "confidence", "consequent_freq",
         F.abs(signed).alias("interest"), signed.alias("signed_interest"),
     )
+
+
+def apply_rules(baskets: DataFrame, keys: list[str], items: str, rules: DataFrame) -> DataFrame:
+    """Consequents that rules suggest for each basket: ``keys``, ``consequent``, highest ``confidence``, ``n_rules``.
+
+    A rule applies to a basket with all items of its antecedent but not its consequent. Baskets meet an antecedent
+    through its first item, so no basket is compared with rules that can't apply, and rules are merged by antecedent.
+    """
+    then = F.collect_list(F.struct("consequent", "confidence")).alias("_then")
+    by_antecedent = rules.groupBy("antecedent").agg(then).withColumn("_item", F.element_at("antecedent", 1))
+    met = join_dimension(baskets.select(*keys, items, F.explode(items).alias("_item")), by_antecedent, "_item")
+    applies = met.where(F.size(F.array_except("antecedent", items)) == 0).select(*keys, items, F.inline("_then"))
+    return applies.where(~F.array_contains(items, F.col("consequent"))).groupBy(*keys, "consequent").agg(
+        F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("n_rules"))

@@ -19,10 +19,14 @@ from ratelens.operators import baseline
 from ratelens.operators import neighbors as nb
 from ratelens.operators.relational import global_rank, join_dimension, top_k, top_k_per_group, with_scalars
 from ratelens.plans.ratings import SPLIT_SQL, load_clean_ratings
+from ratelens.plans.watch import current_status, status_codes
 from ratelens.session import materialize, work_dir
 from ratelens.sources.tables import read_table
 
 ANIME_ALS = {"rank": 50, "max_iter": 10, "reg_param": 0.01, "seed": 2000}
+#: Liked pairs weigh 41 times as much as others, the usual setting for sparse implicit feedback.
+WATCH_ALS = {**ANIME_ALS, "implicit": True, "alpha": 40.0}
+LIKED = ["Completed", "Currently Watching"]
 N_NEIGHBORS = 5
 N_RECS = 5
 DAMPING = 0.5
@@ -476,3 +480,31 @@ def top_n_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return every.select(
         "model", "n_users", F.try_divide("hits", "listed").alias("precision"),
         F.try_divide(hits, "n_rated").alias("recall"), F.try_divide(titles, "n_titles").alias("title_coverage"))
+
+
+def liked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of user and title that the user watches or has finished, with a preference of 1."""
+    codes = status_codes(spark, data_dir)
+    liked = codes.where(F.col("description").isin(LIKED)).select(F.col("status").alias("watching_status"))
+    now = current_status(read_table(spark, data_dir, "watch_events"), codes)
+    return join_dimension(now, liked, "watching_status", "left_semi").select("user_id", "anime_id", F.lit(1.0).alias("liked"))
+
+
+def run_watch_list_recommendation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Fit implicit-feedback ALS on liked pairs; write the model and the recommendations under ``out_dir``.
+
+    Titles that the user has rated or had on a watch list, in whatever status, are left out.
+    """
+    model = als_ops.fit_als(materialize(liked_pairs(spark, data_dir), "liked-pairs"), "user_id", "anime_id", "liked", **WATCH_ALS)
+    model.save(f"{out_dir}/model")
+    pairs = lambda table: read_table(spark, data_dir, table).select("user_id", "anime_id")
+    known = materialize(pairs("watch_events").union(pairs("anime_ratings")).distinct(), "known-titles")
+    recs = als_ops.top_n_unseen(model, known, N_RECS)
+    join_dimension(recs, _labels(spark, data_dir, "name"), "anime_id", "left").select(
+        "user_id", "rank", "anime_id", "score", "name").write.mode("overwrite").parquet(f"{out_dir}/recommendations")
+    return spark.read.parquet(f"{out_dir}/recommendations")
+
+
+def watch_list_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new titles for every user who watches or has finished something, even without any rating."""
+    return run_watch_list_recommendation(spark, data_dir, work_dir(spark, "watch-list-recommendation"))

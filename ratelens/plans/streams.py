@@ -15,6 +15,7 @@ from ratelens.plans.movies import MOVIE_RATINGS_INGEST_SQL
 from ratelens.plans.watch import status_codes
 from ratelens.session import work_dir
 from ratelens.sources.tables import SCHEMAS, read_table
+from ratelens.streaming import popularity
 from ratelens.streaming import rating_streams as rs
 from ratelens.streaming import watch_events as we
 from ratelens.streaming.runner import read_batches, table_stream
@@ -58,6 +59,16 @@ FROM anime_ratings WHERE epoch_us(loaded_at) - epoch_us(rated_at) > 604800000000
 
 RATING_LINES_STREAM_INGEST_SQL = MOVIE_RATINGS_INGEST_SQL
 
+WEEKLY_POPULAR_TITLES_SQL = """
+WITH a AS (SELECT DISTINCT user_id, anime_id, CAST(made AT TIME ZONE 'UTC' AS DATE) AS day FROM (
+  SELECT user_id, anime_id, rated_at AS made, loaded_at AS arrived FROM anime_ratings
+  UNION ALL SELECT user_id, anime_id, event_time, ingest_time FROM watch_events) WHERE epoch_us(arrived) - epoch_us(made) <= 172800000000),
+w AS (SELECT anime_id, (day + i::INT)::DATE AS day, count(DISTINCT user_id) AS n FROM a, range(7) r(i) GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, anime_id) AS rank FROM w WHERE day <= (SELECT max(day) FROM a))
+SELECT r.day, r.rank::INT AS rank, r.anime_id, name, r.n AS n_users, r.n - coalesce(b.n, 0) AS change
+FROM ranked r LEFT JOIN w b ON b.anime_id = r.anime_id AND b.day = r.day - 7 LEFT JOIN anime ON mal_id = r.anime_id WHERE rank <= 10
+"""
+
 
 def watch_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct watch events, each emitted once by a restartable de-duplicating stream."""
@@ -104,3 +115,11 @@ def rating_lines_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
               "rated_at timestamp")
     return read_batches(spark, path, schema).select(
         "file_name", "line_no", "user_id", "movie_id", "rating", "rated_at")
+
+
+def weekly_popular_titles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten titles with most users in the past week, and the change from the week before."""
+    out = work_dir(spark, "weekly_popular_titles")
+    popularity.run_activity(table_stream(spark, data_dir, "anime_ratings"), table_stream(spark, data_dir, "watch_events"), out)
+    names = read_table(spark, data_dir, "anime").select(F.col("mal_id").alias("anime_id"), "name")
+    return popularity.popular_titles(popularity.activity(spark, out), names)

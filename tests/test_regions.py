@@ -18,6 +18,7 @@ CASES = [
     (RG.kmeans_seed_regions, RG.KMEANS_SEED_REGIONS_SQL, False),
     (RG.first_cluster_assignment, RG.FIRST_CLUSTER_ASSIGNMENT_SQL, False),
     (RG.cluster_centroids, RG.CLUSTER_CENTROIDS_SQL, False),
+    (RG.region_range_suggestions, RG.REGION_RANGE_SUGGESTIONS_SQL, False),
 ]
 
 

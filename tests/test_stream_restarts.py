@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratelens.plans import streams as S
 from ratelens.plans.watch import status_codes
 from ratelens.sources.tables import SCHEMAS, read_table
+from ratelens.streaming import popularity
 from ratelens.streaming import rating_streams as rs
 from ratelens.streaming import watch_events as we
 from ratelens.streaming.runner import read_batches, table_stream
@@ -163,3 +164,21 @@ def test_ranges_name_every_line_once(spark):
     found = rs.line_ranges(spark.createDataFrame(places, "file_name string, line_no long")).collect()
     assert sorted((r.file_name, i) for r in found for i in range(r.first, r["last"] + 1)) == sorted(places)
     assert len(found) == 5
+
+
+def test_popular_titles_across_batches_restart_and_repeated_files(spark, small_dir, tmp_dir):
+    landing, rest = _stage(spark, small_dir, tmp_dir, "anime_ratings", 4, ["loaded_at", "user_id", "anime_id"], 2)
+    out = os.path.join(tmp_dir, "out")
+
+    def run():
+        popularity.run_activity(table_stream(spark, landing, "anime_ratings", max_files_per_trigger=1),
+                                table_stream(spark, small_dir, "watch_events"), out)
+
+    run()
+    rest()
+    read_table(spark, small_dir, "anime_ratings").limit(500).write.parquet(os.path.join(landing, "anime_ratings-again.parquet"))
+    run()
+    run()  # nothing new
+    names = read_table(spark, small_dir, "anime").select(F.col("mal_id").alias("anime_id"), "name")
+    got = popularity.popular_titles(popularity.activity(spark, out), names)
+    assert_rows([tuple(r) for r in got.collect()], duck(small_dir, S.WEEKLY_POPULAR_TITLES_SQL)[1])

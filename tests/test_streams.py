@@ -10,6 +10,7 @@ CASES = [
     (S.rating_stream_title_means, S.RATING_STREAM_TITLE_MEANS_SQL),
     (S.late_rating_quarantine, S.LATE_RATING_QUARANTINE_SQL),
     (S.rating_lines_stream_ingest, S.RATING_LINES_STREAM_INGEST_SQL),
+    (S.weekly_popular_titles_stream, S.WEEKLY_POPULAR_TITLES_SQL),
 ]
 
 
