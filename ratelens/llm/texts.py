@@ -39,35 +39,42 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 #: White space as the split patterns of byte-level BPE vocabularies see it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+#: Letters of words that are cut from the punctuation behind them.
+LETTERS = "A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\xff"
+STOPS = ",.;:!?"
 #: Splits a text only where those patterns always split it too.
-CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+CHUNK = re.compile(f" ?[{LETTERS}]+(?![^{SPACE}{STOPS}])|[{STOPS}]+(?![^{SPACE}])"
+                   f"| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
 class ChunkEncoder:
     """Encodes texts chunk by chunk, keeping the ids of chunks that were seen before.
 
     ``encode_chunks`` turns a list of distinct chunks into their ids, as little-endian unsigned
-    32-bit integers. About ``limit`` chunks are remembered, so memory stays bounded; beyond it only
-    the short ones stay, which are the frequent ones.
+    32-bit integers. About ``limit`` chunks are remembered, so memory stays bounded; beyond it those
+    go that no text has held for longest.
     """
 
     def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], limit: int = 400_000, longest: int = 64):
         self.encode_chunks, self.limit, self.longest = encode_chunks, limit, longest
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, a few texts at a time."""
         for at in range(0, len(texts), 64):
             split = [CHUNK.findall(text) for text in texts[at:at + 64]]
-            if len(self.known) > self.limit:
-                self.known = {chunk: ids for chunk, ids in self.known.items() if len(chunk) < 9}
-                if len(self.known) > self.limit // 2:
-                    self.known = {}
-            known = self.known
-            new = list({chunk for chunks in split for chunk in chunks if chunk not in known})
-            known.update(zip(new, self.encode_chunks(new)))
-            for chunks in split:
-                yield b"".join(map(known.__getitem__, chunks))
-            for chunk in new:
-                if len(chunk) > self.longest:
-                    del known[chunk]
+            if len(self.known) > self.limit // 2:
+                self.known, self.older = {}, self.known
+            known, older = self.known, self.older
+            coded = [list(map(known.get, chunks)) for chunks in split]
+            gaps = [[i for i, ids in enumerate(parts) if ids is None] for parts in coded]
+            unknown = {chunks[i] for chunks, places in zip(split, gaps) for i in places}
+            found = {chunk: older[chunk] for chunk in unknown if chunk in older}
+            new = [chunk for chunk in unknown if chunk not in found]
+            found.update(zip(new, self.encode_chunks(new)))
+            known.update((chunk, ids) for chunk, ids in found.items() if len(chunk) <= self.longest)
+            for chunks, parts, places in zip(split, coded, gaps):
+                for i in places:
+                    parts[i] = found[chunks[i]]
+                yield b"".join(parts)
