@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.llm.texts import on_columns, utf8
-from ratelens.session import materialize
+from ratelens.session import materialize, setting
 
 PHRASE_WORDS = 10
 PART_BYTES = 4 << 20
 PHRASES_PER_BLOCK = 20_000
+#: Rows of the index are megabytes long. By default Parquet counts bytes only every 100 rows, so that a whole task's
+#: index would be held at once, by its writer and again by every reader.
+SMALL_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 #: Letters and digits, A-Z in lower case, and all bytes of characters beyond ASCII; a blank for anything else.
 _WORDS = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
 
@@ -70,7 +73,7 @@ def _build(part_bytes: int):
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
     """Index of all rows of ``docs``, written once. A null text has no words; ids may be null or repeat."""
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return materialize(rows.mapInArrow(_build(part_bytes), INDEX), "phrase-index")
+    return materialize(rows.mapInArrow(_build(part_bytes), INDEX), "phrase-index", **SMALL_GROUPS)
 
 
 @on_columns("array<string>")
@@ -173,8 +176,10 @@ def find_items(index: DataFrame, items: DataFrame, slack: int = 0, id_col: str =
     without words are found nowhere; repeated ones count once.
     """
     parts = index.select("part", "sizes", "terms", "times", "places")
-    found = parts.crossJoin(phrase_blocks(items, id_col, text_col)).mapInArrow(_search(slack), FOUND)
-    found = found.groupBy("part", "number").agg(
+    matches = parts.crossJoin(phrase_blocks(items, id_col, text_col)).mapInArrow(_search(slack), FOUND)
+    with setting(index.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        matches = materialize(matches, "phrase-matches")
+    found = matches.groupBy("part", "number").agg(
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     docs = index.select("part", F.posexplode(F.arrays_zip("ids", "sizes")).alias("number", "doc"))

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,14 @@ def test_empty_tables(tables):
     assert phrases.find_items(phrases.build_index(docs.limit(0)), items).count() == 0
 
 
+def test_index_of_a_large_task_is_held_in_pieces(spark):
+    text = F.repeat(F.concat_ws(" ", F.transform(F.sequence(F.lit(0), F.lit(999)), lambda n: n + F.col("id"))), 400)
+    index = phrases.build_index(spark.range(0, 24, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text")), part_bytes=1 << 20)
+    files = [pq.ParquetFile(name.removeprefix("file://")).metadata for name in index.inputFiles()]
+    groups = [file.row_group(g).total_byte_size for file in files for g in range(file.num_row_groups)]
+    assert sum(groups) > 30 << 20 and max(groups) < 12 << 20
+
+
 def test_words_near_their_place_match_with_slack(spark):
     docs = spark.createDataFrame([(1, "a quick brown and very lazy fox"), (2, "quick lazy"), (3, "fox"), (4, "the quick brown lazy fox")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "quick brown lazy fox")], "item_id long, text string")
