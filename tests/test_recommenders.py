@@ -194,3 +194,25 @@ def test_blocks_follow_the_number_of_ratings(spark):
     assert als_ops.default_blocks(spark, 1000, 9) == max(2, slots // 9)
     for fits in (1, 9):
         assert als_ops.default_blocks(spark, 1000 * als_ops.RATINGS_PER_BLOCK, fits) == 1000
+
+
+def test_shuffle_files_of_a_fit_do_not_pile_up(spark):
+    import re
+    import time
+
+    from ratelens.operators import als as als_ops
+
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"/shuffle_(\d+)_", manager.getAllFiles().mkString(" ")))
+    rows = [(u, i, float(1 + (u * i) % 5)) for u in range(40) for i in range(20) if (u + i) % 7]
+    ratings = spark.createDataFrame(rows, "u int, i int, rating double").localCheckpoint()
+    before = shuffles()
+    als = als_ops.make_als("u", "i", rank=2, max_iter=10, blocks=2)
+    als_ops.checkpoint_dir(spark)
+    model = als.fit(ratings)
+    for _ in range(50):
+        left = len(shuffles() - before)
+        if left <= 8:
+            break
+        time.sleep(0.1)
+    assert left <= 8 and model.rank == 2
