@@ -233,36 +233,20 @@ def ratings_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile: size, missing, repeated keys, matrix shape, sparsity, rating stats."""
     raw = raw_ratings(spark, data_dir)
     ok = valid_rating("rating")
-    r = F.col("rating").cast("double")
-    per_key = raw.groupBy("user_id", "anime_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("rating").isNull() | F.isnan("rating"), F.lit(1))).alias("n_missing"),
-        F.count(F.when(ok, F.lit(1))).alias("n_valid"),
-        F.sum(F.when(ok, r)).alias("s"),
-        F.sum(F.when(ok, r * r)).alias("ss"),
-        F.min(F.when(ok, r)).alias("lo"),
-        F.max(F.when(ok, r)).alias("hi"),
-    )
-    has_valid = F.col("n_valid") > 0
-    n_valid = F.sum("n_valid")
-    s = F.sum("s")
-    ss = F.sum("ss")
-    report = per_key.agg(
-        F.sum("n").cast("bigint").alias("n_rows"),
-        F.sum("n_missing").cast("bigint").alias("n_missing"),
-        F.count(F.when(F.col("n") > 1, F.lit(1))).alias("n_repeated_keys"),
-        n_valid.cast("bigint").alias("n_valid"),
-        F.count_distinct(F.when(has_valid, F.col("user_id"))).alias("n_users"),
-        F.count_distinct(F.when(has_valid, F.col("anime_id"))).alias("n_items"),
-        F.try_divide(s, n_valid).alias("mean"),
-        F.sqrt(F.try_divide(ss - F.try_divide(s * s, n_valid), n_valid - 1)).alias("stddev"),
-        F.min("lo").alias("min"),
-        F.max("hi").alias("max"),
+    valid = F.when(ok, F.col("rating").cast("double"))
+    # Each distinct count is an aggregation of its own: together they would copy every key with all statistics.
+    report = raw.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(profile.missing(raw, "rating"), F.lit(1))).alias("n_missing"),
+        F.count(valid).alias("n_valid"), F.avg(valid).alias("mean"), F.stddev_samp(valid).alias("stddev"),
+        F.min(valid).alias("min"), F.max(valid).alias("max"),
     )
+    repeated = profile.duplicate_keys(raw.select("user_id", "anime_id"), ["user_id", "anime_id"])
+    report = with_scalars(report, repeated.agg(F.count(F.lit(1)).alias("n_repeated_keys")))
+    for column, name in (("user_id", "n_users"), ("anime_id", "n_items")):
+        report = with_scalars(report, raw.where(ok).select(column).distinct().agg(F.count(column).alias(name)))
     return report.select(
-        "n_rows", F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing"),
-        "n_repeated_keys", F.coalesce("n_valid", F.lit(0)).cast("bigint").alias("n_valid"),
-        "n_users", "n_items",
+        "n_rows", "n_missing", "n_repeated_keys", "n_valid", "n_users", "n_items",
         profile.sparsity(F.col("n_valid"), F.col("n_users"), F.col("n_items")).alias("sparsity"),
         "mean", "stddev", "min", "max",
     )

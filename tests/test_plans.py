@@ -53,3 +53,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
     b = summary(raw.repartition(13, "anime_id"))
     assert a[0] == b[0]
     assert a[1][0] == b[1][0] and a[1][1] == b[1][1] and a[1][2] == pytest.approx(b[1][2])
+
+
+def test_ratings_report_does_not_copy_rows_for_its_distinct_counts(spark, small_dir):
+    report = ratings.ratings_eda_report(spark, small_dir)
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
