@@ -216,3 +216,41 @@ def test_shuffle_files_of_a_fit_do_not_pile_up(spark):
             break
         time.sleep(0.1)
     assert left <= 8 and model.rank == 2
+
+
+def test_best_items_over_several_blocks_equal_a_full_sort(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from ratelens.operators import als as als_ops
+
+    monkeypatch.setattr(als_ops, "USERS_PER_BLOCK", 4)
+    monkeypatch.setattr(als_ops, "ITEMS_PER_BLOCK", 6)
+    # Made-up factors of small whole numbers, so that many scores are equal.
+    random = np.random.default_rng(3)
+    users, items = random.integers(-2, 3, (10, 3)).astype("f4"), random.integers(-2, 3, (20, 3)).astype("f4")
+    seen = [random.choice(20, size, replace=False).astype("i4") for size in (0, 1, 17, 20, 5, 0, 3, 19, 8, 2)]
+    ids = lambda n: pa.array(np.arange(n, dtype="i4"))
+    lists = lambda rows, kind: pa.array([list(r) for r in rows], pa.list_(kind))
+    of_users = pa.record_batch([ids(10), lists(users, pa.float32()), lists(seen, pa.int32())], ["user_no", "features", "seen"])
+    of_items = pa.record_batch([ids(20), lists(items, pa.float32())], ["id", "features"])
+    pairs = [pa.record_batch([*u.columns, *i.columns], [*u.schema.names, *i.schema.names])
+             for u in als_ops._pack_users([of_users]) for i in als_ops._pack_items([of_items])]
+    assert len(pairs) == 3 * 4
+    found = [tuple(row.values()) for batch in als_ops._best_items(5)(pairs) for row in batch.to_pylist()]
+    expected = []
+    for u, known in enumerate(seen):
+        left = sorted((-float(users[u] @ items[i]), i) for i in range(20) if i not in known)
+        expected += [(u, k + 1, i, -score) for k, (score, i) in enumerate(left[:5])]
+    assert found == expected
+
+
+def test_candidates_of_top_lists_are_not_shuffled(spark):
+    from ratelens.operators import als as als_ops
+
+    rows = [(u, i, float(1 + (u * i) % 5)) for u in range(12) for i in range(8) if (u + i) % 7]
+    ratings = spark.createDataFrame(rows, "user_id long, anime_id long, rating double")
+    model = als_ops.fit_als(ratings, "user_id", "anime_id", rank=2, max_iter=2)
+    for best in (als_ops.top_n_all(model, 3), als_ops.top_n_unseen(model, ratings, 3)):
+        plan = best._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" not in plan and "top_k" not in plan
