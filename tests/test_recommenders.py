@@ -254,3 +254,28 @@ def test_candidates_of_top_lists_are_not_shuffled(spark):
     for best in (als_ops.top_n_all(model, 3), als_ops.top_n_unseen(model, ratings, 3)):
         plan = best._jdf.queryExecution().executedPlan().toString()
         assert "WindowGroupLimit" not in plan and "top_k" not in plan
+
+
+def test_pairs_of_items_are_not_shuffled(spark, small_dir):
+    for job in (RC.item_cosine_similarity, RC.item_adjusted_cosine):
+        assert "Aggregate" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_items_summed_in_several_steps_give_the_same_pairs(monkeypatch):
+    import numpy as np
+
+    from ratelens.operators import neighbors as nb
+
+    # Made-up ratings: 30 users with 5 of 12 items each; nearly all of them rated item 0.
+    random = np.random.default_rng(5)
+    items = np.concatenate([np.r_[0, random.choice(np.arange(1, 12), 4, replace=False)] for _ in range(30)])
+    side = nb.Side(items, random.integers(1, 11, (1, 150)).astype(float), np.full(30, 5))
+
+    def sums():
+        return {(int(row[0]), int(row[1])): tuple(map(float, row[2:])) for part in nb._pair_sums(side, side) for row in zip(*part)}
+
+    whole = sums()
+    assert sum(n for n, *_ in whole.values()) == 30 * 5 * 4
+    for few in (1, 7, 60, 200):
+        monkeypatch.setattr(nb, "PAIRS_AT_A_TIME", few)
+        assert sums() == whole
