@@ -12,32 +12,39 @@ from ratelens.session import materialize
 HOUR_MICROS = 3_600_000_000
 
 
-def known_before(rows: DataFrame, key: str, value: str, asked: str, known: str, prefix: str) -> DataFrame:
+def known_before(rows: DataFrame, key: str, value: str, asked: str, known: str, prefix: str, spread: bool = True) -> DataFrame:
     """Per row, number and mean of the values of the same ``key`` that were known when the row was made.
 
     A row made at ``asked`` knows the rows whose ``known`` time is earlier, except itself. Adds ``<prefix>_n`` and
     ``<prefix>_mean`` (null when nothing was known).
 
-    Each row gives two events, a question and an arrival. Events are summed in order within an hour of a key, and
-    whole hours are summed apart, so a key that holds a large share of all rows is spread over many tasks.
+    Each row gives two events, a question and an arrival; an arrival has only the key and the value. Events are summed in
+    order within an hour of a key, and whole hours are summed apart, so a key that holds a large share of all rows is
+    spread over many tasks. Without ``spread``, all events of a key are ordered together, which needs no second shuffle.
     """
-    event = lambda time, arrival: F.struct(F.unix_micros(time).alias("_at"), F.lit(arrival).alias("_arrival"))
-    events = rows.select("*", F.inline(F.array(event(asked, 0), event(known, 1)))).where(
+    kinds = dict(rows.dtypes)
+    arrived = [F.col(c) if c in (key, value) else F.lit(None).cast(kinds[c]).alias(c) for c in rows.columns]
+    event = lambda columns, time, arrival: F.struct(*columns, F.unix_micros(time).alias("_at"), F.lit(arrival).alias("_arrival"))
+    events = rows.select(F.inline(F.array(event(rows.columns, asked, 0), event(arrived, known, 1)))).where(
         "_arrival = 0 OR _at IS NOT NULL").withColumn("_hour", F.floor(F.col("_at") / HOUR_MICROS))
     amount = F.when(F.col("_arrival") == 1, F.col(value)).otherwise(0.0)
     # Questions come before arrivals of the same moment.
-    so_far = Window.partitionBy(key, "_hour").orderBy("_at", "_arrival").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(key, *["_hour"] * spread).orderBy("_at", "_arrival").rowsBetween(Window.unboundedPreceding, 0)
     within = events.withColumns({"_n": F.sum("_arrival").over(so_far), "_sum": F.sum(amount).over(so_far)}).where("_arrival = 0")
+    own = F.coalesce((F.col(known) < F.col(asked)).cast("int"), F.lit(0))
+
+    def known_of(found: DataFrame, n: Column, total: Column) -> DataFrame:
+        n, total = n - own, total - own * F.col(value)
+        return found.select(*rows.columns, n.alias(f"{prefix}_n"), F.when(n > 0, total / n).alias(f"{prefix}_mean"))
 
+    if not spread:
+        return known_of(within, F.col("_n"), F.col("_sum"))
     earlier = Window.partitionBy("_key").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = events.groupBy(F.col(key).alias("_key"), "_hour").agg(F.sum("_arrival").alias("_m"), F.sum(amount).alias("_total"))
     hours = hours.select("_key", F.col("_hour").alias("_of"), F.coalesce(F.sum("_m").over(earlier), F.lit(0)).alias("_m"),
                          F.coalesce(F.sum("_total").over(earlier), F.lit(0.0)).alias("_total"))
-    own = F.coalesce((F.col(known) < F.col(asked)).cast("int"), F.lit(0))
-    n = F.col("_n") + F.col("_m") - own
-    total = F.col("_sum") + F.col("_total") - own * F.col(value)
     found = within.join(hours, (F.col(key) == F.col("_key")) & (F.col("_hour") == F.col("_of")))
-    return found.select(*rows.columns, n.alias(f"{prefix}_n"), F.when(n > 0, total / n).alias(f"{prefix}_mean"))
+    return known_of(found, F.col("_n") + F.col("_m"), F.col("_sum") + F.col("_total"))
 
 
 def state_periods(events: DataFrame, keys: Sequence[str], state: str, time: str) -> DataFrame:
@@ -90,5 +97,6 @@ def rating_features(ratings: DataFrame) -> DataFrame:
     first = F.max(F.struct((-F.unix_micros("loaded_at")).alias("_early"), "rating", "loaded_at")).alias("_first")
     each = ratings.groupBy("user_id", "anime_id", "rated_at").agg(first).select(
         "user_id", "anime_id", "rated_at", "_first.loaded_at", F.col("_first.rating").cast("double").alias("rating"))
-    by_user = known_before(materialize(each, "each-rating"), "user_id", "rating", "rated_at", "loaded_at", "user")
+    # One user's ratings are few enough for a task; a popular title may hold a tenth of all.
+    by_user = known_before(each, "user_id", "rating", "rated_at", "loaded_at", "user", spread=False)
     return known_before(materialize(by_user, "user-features"), "anime_id", "rating", "rated_at", "loaded_at", "title").drop("loaded_at")

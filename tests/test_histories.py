@@ -52,6 +52,14 @@ def test_a_hot_key_is_spread_by_the_hour(spark):
     assert "_hour" in next(line for line in plan.splitlines() if "Exchange hashpartitioning(anime_id" in line)
 
 
+def test_a_users_events_are_shuffled_once(spark):
+    # Made-up rating; only the order of its times matters.
+    rows = spark.sql("SELECT 1L AS user_id, 2L AS anime_id, timestamp'2020-01-02' AS rated_at, timestamp'2020-01-03' AS loaded_at, 5D AS rating")
+    found = known_before(rows, "user_id", "rating", "rated_at", "loaded_at", "user", spread=False)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [tuple(r)[5:] for r in found.collect()] == [(0, None)]
+
+
 def test_repeated_tree_records_are_set_aside(spark, small_dir, tmp_dir):
     found = H.run_tree_survey_comparison(spark, small_dir, tmp_dir)
     aside = spark.read.parquet(f"{tmp_dir}/repeated_records")
