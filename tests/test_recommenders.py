@@ -279,3 +279,33 @@ def test_items_summed_in_several_steps_give_the_same_pairs(monkeypatch):
     for few in (1, 7, 60, 200):
         monkeypatch.setattr(nb, "PAIRS_AT_A_TIME", few)
         assert sums() == whole
+
+
+#: Jobs that use the training ratings more than once.
+CLEANED_ONCE = [
+    RC.knn_user_recommendations_adjusted,
+]
+
+
+@pytest.mark.parametrize("job", CLEANED_ONCE, ids=[j.__name__ for j in CLEANED_ONCE])
+def test_ratings_are_cleaned_once(spark, small_dir, monkeypatch, job):
+    written, write = [], RC.materialize
+    monkeypatch.setattr(RC, "materialize", lambda df, label: written.append(label) or write(df, label))
+    assert "loaded_at" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert written.count("clean-ratings") == 1
+
+
+def test_candidates_of_neighbor_lists_are_not_shuffled(spark, monkeypatch):
+    import re
+
+    from ratelens.operators import neighbors as nb
+
+    # Made-up ratings and edges: user 1 rated the best neighbour of item 1; item 4 has no neighbours; 2 -> 5 has no score.
+    train = spark.createDataFrame([(1, 1), (1, 2), (1, 4), (2, 2), (3, 4)], "user_id long, anime_id long")
+    edges = spark.createDataFrame([(1, 2, 9.0), (1, 3, 8.0), (2, 3, 7.0), (2, 1, 7.0), (2, 5, None), (2, 6, 8.0)], "item long, neighbor long, score double")
+    monkeypatch.setattr(nb, "RATINGS_PER_TASK", 1)
+    found = nb.recommend_from_neighbors(train, edges, "user_id", "anime_id", 2)
+    assert found.rdd.getNumPartitions() == 5  # no task gets more work as ratings grow
+    assert sorted(map(tuple, found.collect())) == [(1, 3, 8.0, 1), (1, 6, 8.0, 2), (2, 1, 7.0, 2), (2, 6, 8.0, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, anime_id", plan)
