@@ -326,7 +326,7 @@ def _nearest(train: DataFrame, metric: str) -> DataFrame:
 
 
 def item_best_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    best = _best(_split(spark, data_dir)[0])
+    best = _best(_materialized_split(spark, data_dir)[0])
     return best.select("metric", F.col("item").alias("anime_id"), "rank",
                        F.col("neighbor").alias("neighbor_id"), "similarity", "n_common")
 
@@ -340,7 +340,7 @@ def _scored(train: DataFrame, best: DataFrame) -> DataFrame:
 
 def neighbor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per neighbour edge: half (cosine) or all (adjusted) of the source title's mean."""
-    train = _split(spark, data_dir)[0]
+    train = _materialized_split(spark, data_dir)[0]
     s = _scored(train, _best(train))
     return s.select("metric", F.col("item").alias("anime_id"), F.col("neighbor").alias("neighbor_id"), "score")
 
@@ -353,7 +353,7 @@ def neighbor_score_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogued neighbours of the most-rated training title, for both metrics."""
-    train = _split(spark, data_dir)[0]
+    train = _materialized_split(spark, data_dir)[0]
     counts = train.groupBy("anime_id").agg(F.count(F.lit(1)).alias("_n"))
     hot = top_k(counts, [F.col("_n").desc(), F.col("anime_id").asc()], 1).select("anime_id")
     centred = nb.center_by_user(train.select("user_id", "anime_id", "rating"), "user_id")

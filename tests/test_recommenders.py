@@ -284,6 +284,7 @@ def test_items_summed_in_several_steps_give_the_same_pairs(monkeypatch):
 #: Jobs that use the training ratings more than once.
 CLEANED_ONCE = [
     RC.knn_user_recommendations_adjusted,
+    RC.neighbor_scores, RC.item_best_neighbors, RC.similar_titles,
 ]
 
 
