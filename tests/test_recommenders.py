@@ -285,6 +285,7 @@ def test_items_summed_in_several_steps_give_the_same_pairs(monkeypatch):
 CLEANED_ONCE = [
     RC.knn_user_recommendations_adjusted,
     RC.neighbor_scores, RC.item_best_neighbors, RC.similar_titles,
+    RC.neighbor_score_rmse,
 ]
 
 
