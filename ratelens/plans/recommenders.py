@@ -299,14 +299,14 @@ def item_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = _split(spark, data_dir)[0]
+    train = _materialized_split(spark, data_dir)[0]
     return nb.center_by_user(train.select("user_id", "anime_id", "rating"), "user_id").select(
         "user_id", "anime_id", "rating", "user_mean", "deviation"
     )
 
 
 def item_adjusted_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _as_pairs(_adjusted(_split(spark, data_dir)[0]))
+    return _as_pairs(_adjusted(_materialized_split(spark, data_dir)[0]))
 
 
 def _best(train: DataFrame) -> DataFrame:

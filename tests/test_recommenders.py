@@ -286,6 +286,7 @@ CLEANED_ONCE = [
     RC.knn_user_recommendations_adjusted,
     RC.neighbor_scores, RC.item_best_neighbors, RC.similar_titles,
     RC.neighbor_score_rmse,
+    RC.item_adjusted_cosine, RC.user_centered_ratings,
 ]
 
 
