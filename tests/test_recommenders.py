@@ -287,6 +287,7 @@ CLEANED_ONCE = [
     RC.neighbor_scores, RC.item_best_neighbors, RC.similar_titles,
     RC.neighbor_score_rmse,
     RC.item_adjusted_cosine, RC.user_centered_ratings,
+    RC.knn_recommendation_job,
 ]
 
 
