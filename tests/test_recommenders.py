@@ -288,6 +288,7 @@ CLEANED_ONCE = [
     RC.neighbor_score_rmse,
     RC.item_adjusted_cosine, RC.user_centered_ratings,
     RC.knn_recommendation_job,
+    RC.knn_rating_predict,
 ]
 
 
