@@ -314,3 +314,25 @@ def test_candidates_of_neighbor_lists_are_not_shuffled(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == [(1, 3, 8.0, 1), (1, 6, 8.0, 2), (2, 1, 7.0, 2), (2, 6, 8.0, 1)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(user_id#\d+L?, anime_id", plan)
+
+
+def test_ratings_sent_to_tiles_are_small_and_exact():
+    import numpy as np
+    import pyarrow as pa
+
+    from ratelens.operators import neighbors as nb
+
+    # Made-up ratings: 50 users with 20 items each, in two blocks; the second value has fractions and signs.
+    users, items = np.repeat(np.arange(50), 20), np.tile(np.arange(20) * 150_000, 50)
+    whole, parts = 1.0 + items % 7, np.sin(np.arange(1000.0))
+
+    def tiles(*values):
+        batch = pa.record_batch([users, items, items // 150_000 % 2, *values], [str(k) for k in range(3 + len(values))])
+        return {row["tile"]: row["packed"] for sent in nb._deal(2, len(values))([batch]) for row in sent.to_pylist()}
+
+    # Each rating goes to two tiles.
+    assert sum(map(len, tiles(whole).values())) < 6 * 2 * 1000
+    for side, block in zip(nb._sides([tiles(whole, parts)[1]], 2, False), (0, 1)):
+        own = items // 150_000 % 2 == block
+        assert side.items.tolist() == items[own].tolist() and side.per_user.tolist() == [10] * 50
+        assert side.values.tolist() == [whole[own].tolist(), parts[own].tolist()]
