@@ -336,3 +336,22 @@ def test_ratings_sent_to_tiles_are_small_and_exact():
         own = items // 150_000 % 2 == block
         assert side.items.tolist() == items[own].tolist() and side.per_user.tolist() == [10] * 50
         assert side.values.tolist() == [whole[own].tolist(), parts[own].tolist()]
+
+
+def test_users_skip_items_that_cannot_enter_their_list():
+    import numpy as np
+    import pyarrow as pa
+
+    from ratelens.operators import als as als_ops
+
+    # Made-up factors. The second block claims shorter factors than it has, so reading it would change the list of user 0.
+    lists = lambda rows: pa.array([list(map(float, r)) for r in rows], pa.list_(pa.float32()))
+    seen = pa.array([[], []], pa.list_(pa.int32()))
+    users = next(als_ops._pack_users([pa.record_batch([pa.array([0, 1], pa.int32()), lists([(1, 0), (0, 1)]), seen], ["user_no", "features", "seen"])]))
+    first, second = (next(als_ops._pack_items([pa.record_batch([pa.array(ids, pa.int32()), lists(rows)], ["id", "features"])]))
+                     for ids, rows in (([5, 6, 7], [(9, 0), (8, 0), (7, 0)]), ([1, 2, 3], [(99, 3), (98, 2), (97, 1)])))
+    assert np.isclose(first["longest"][0].as_py(), 9)
+    second = second.set_column(2, "longest", pa.array([6.0], pa.float32()))
+    pairs = [pa.record_batch([*users.columns, *items.columns], [*users.schema.names, *items.schema.names]) for items in (first, second)]
+    found = [tuple(row.values()) for batch in als_ops._best_items(2)(pairs) for row in batch.to_pylist()]
+    assert found == [(0, 1, 5, 9.0), (0, 2, 6, 8.0), (1, 1, 1, 3.0), (1, 2, 2, 2.0)]
