@@ -355,3 +355,15 @@ def test_users_skip_items_that_cannot_enter_their_list():
     pairs = [pa.record_batch([*users.columns, *items.columns], [*users.schema.names, *items.schema.names]) for items in (first, second)]
     found = [tuple(row.values()) for batch in als_ops._best_items(2)(pairs) for row in batch.to_pylist()]
     assert found == [(0, 1, 5, 9.0), (0, 2, 6, 8.0), (1, 1, 1, 3.0), (1, 2, 2, 2.0)]
+
+
+def test_residuals_are_computed_once(spark, small_dir, monkeypatch):
+    plans, fit = [], RC.als_ops.fit_als
+
+    def fit_als(train, *args, **params):
+        plans.append(train._jdf.queryExecution().executedPlan().toString())
+        return fit(train, *args, **{**params, "rank": 2, "max_iter": 1})
+
+    monkeypatch.setattr(RC.als_ops, "fit_als", fit_als)
+    assert RC.als_bias_recommendation_job(spark, small_dir).count() == 1
+    assert len(plans) == 1 and "Join" not in plans[0] and "Aggregate" not in plans[0]
